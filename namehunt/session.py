@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -57,3 +58,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Installed copies (under site-packages) are left alone; a source checkout
+    is zipped and added with ``addPyFile``, as ``--py-files`` would do.
+    """
+    import zipfile
+
+    import namehunt
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    pkg_dir = os.path.dirname(os.path.abspath(namehunt.__file__))
+    if app in _SHIPPED or "site-packages" in pkg_dir:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="namehunt-pkg-"), "namehunt.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
