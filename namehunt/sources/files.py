@@ -55,14 +55,19 @@ def new_version_id() -> str:
 
 
 def publish(df: DataFrame, root: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-            single_file: bool = False) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and log it; return its folder."""
+            single_file: bool = False, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and log it; return its folder.
+
+    ``partition_by`` writes one subfolder per value of those columns.
+    """
     version = new_version_id()
     folder = os.path.join(root, f"v={version}")
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.options(**(options or {})).save(folder)
     spark = df.sparkSession
     spark.createDataFrame([(version,)], "version string").coalesce(1) \
@@ -90,3 +95,20 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType, fmt: str
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
     return reader.options(**(options or {})).load(folder)
+
+
+def publish_together(parts: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one version (one subfolder each) and log it once all are written.
+
+    Readers see either every part of a version or none, so a table and the
+    progress that produced it can never disagree after a crash.
+    """
+    version = new_version_id()
+    folder = os.path.join(root, f"v={version}")
+    spark = None
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+        spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version string").coalesce(1) \
+        .write.mode("append").text(os.path.join(root, VERSION_LOG))
+    return folder
