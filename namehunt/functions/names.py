@@ -33,7 +33,7 @@ def name_script(name: Column) -> Column:
     kinds with both present.  The empty name is 'other'.
     """
     return (F.when(name.isNull(), F.lit("null"))
-            .when(name.rlike("^[\\uAC00-\\uD7A3]+$"), F.lit("hangul"))
-            .when(name.rlike("^[A-Za-z0-9]+$"), F.lit("latin"))
-            .when(name.rlike("^[\\uAC00-\\uD7A3A-Za-z0-9]+$"), F.lit("mixed"))
+            .when(name.rlike("^[\\uAC00-\\uD7A3]+\\z"), F.lit("hangul"))
+            .when(name.rlike("^[A-Za-z0-9]+\\z"), F.lit("latin"))
+            .when(name.rlike("^[\\uAC00-\\uD7A3A-Za-z0-9]+\\z"), F.lit("mixed"))
             .otherwise(F.lit("other")))

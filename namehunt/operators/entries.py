@@ -30,8 +30,10 @@ def explode_entries(decoded: DataFrame, fields: list[str] | None = None,
 
 def flatten_topic(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Every entry of every decodable record: partition, offset, pos, page and entry fields."""
+    fields = ENTRY_FIELD_NAMES if fields is None else fields
     decoded = decode_messages(records, fields, keep=["partition", "offset"])
-    return explode_entries(decoded, fields, keep=["partition", "offset", "page"])
+    rows = explode_entries(decoded, fields, keep=["partition", "offset", "page"])
+    return rows.select("partition", "offset", "pos", "page", *fields)
 
 
 def project_entries(records: DataFrame) -> DataFrame:

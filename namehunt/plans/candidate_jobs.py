@@ -13,6 +13,8 @@ from namehunt.schemas import CANDIDATE_CSV, SCORED_CANDIDATE
 from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
 from namehunt.sources.tables import read_table
+from namehunt.plans._reference_sql import KEPT_CANDIDATES, duck_hash, duck_int, duck_score
+from namehunt.plans.topic_jobs import OPEN_SYLLABLE_NAME_DUCK
 
 log = logging.getLogger("namehunt")
 
@@ -116,3 +118,40 @@ def score_open_syllable_candidates(spark: SparkSession, base_dir: str) -> DataFr
     scored = S.order_by_score(S.score_rows(kept).select("name", "page", "level", "score"))
     folder = _publish_single_csv(scored, run_folder(spark, "score_open_syllable_candidates"))
     return read_csv(spark, folder, SCORED_CANDIDATE, header=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+
+CANDIDATE_CSV_ROUNDTRIP_SQL = "SELECT page, level, NULLIF(name, '') AS name FROM candidate_csv"
+PARSE_CANDIDATE_CSV_SQL = (
+    f"SELECT {duck_int('page')} AS page, {duck_int('level')} AS level, name,"
+    f" ({duck_int('page')} IS NOT NULL AND {duck_int('level')} IS NOT NULL AND name IS NOT NULL) AS valid,"
+    f" CASE WHEN {duck_int('page')} IS NULL THEN 'page' WHEN {duck_int('level')} IS NULL THEN 'level'"
+    " WHEN name IS NULL THEN 'name' END AS reason FROM candidate_csv")
+CANDIDATE_NAME_COUNTS_SQL = (
+    f"WITH {KEPT_CANDIDATES} SELECT name, count(*) AS rows, count(DISTINCT page) AS pages FROM kept GROUP BY name")
+FANOUT_ROW_COUNT_SQL = (
+    f"WITH {KEPT_CANDIDATES}, k AS (SELECT name, count(*) AS k FROM kept GROUP BY name)"
+    " SELECT CAST(sum(k) AS BIGINT) AS kept_rows, count(*) AS distinct_names, CAST(sum(k * k) AS BIGINT) AS fanout_rows FROM k")
+FINAL_CONSONANT_INDEX_SQL = (
+    "WITH n AS (SELECT DISTINCT name FROM candidate_csv WHERE name IS NOT NULL AND name <> ''),"
+    " c AS (SELECT name, CAST(u.i AS INTEGER) AS pos, unicode(u.ch) AS code_point"
+    " FROM n, UNNEST(string_split(name, '')) WITH ORDINALITY AS u(ch, i))"
+    " SELECT name, pos, code_point, code_point BETWEEN 44032 AND 55203 AS syllable,"
+    " CASE WHEN code_point BETWEEN 44032 AND 55203 THEN CAST((code_point - 44032) % 28 AS INTEGER) END AS final_index FROM c")
+NAME_SCORES_SQL = (
+    "WITH n AS (SELECT DISTINCT name FROM candidate_csv WHERE name IS NOT NULL)"
+    f" SELECT name, CASE WHEN {duck_hash('label', 'name')} % 2 = 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS label,"
+    f" CAST(5000 + {duck_hash('conf', 'name')} % 5000 AS DOUBLE) / 10000 AS confidence, {duck_score()} AS score FROM n")
+SCORE_CANDIDATES_SQL = (
+    f"WITH {KEPT_CANDIDATES} SELECT name, page, level, {duck_score()} AS score FROM kept"
+    " ORDER BY score DESC, name, page, level")
+SCORE_CANDIDATES_FANOUT_SQL = (
+    f"WITH {KEPT_CANDIDATES}, s AS (SELECT name, {duck_score()} AS score FROM kept)"
+    " SELECT k.name, k.page, k.level, s.score FROM kept k JOIN s ON k.name = s.name ORDER BY s.score DESC")
+OPEN_SYLLABLE_CANDIDATES_SQL = (
+    f"SELECT page, level, name FROM candidate_csv WHERE name IS NOT NULL AND {OPEN_SYLLABLE_NAME_DUCK}")
+SCORE_OPEN_SYLLABLE_CANDIDATES_SQL = (
+    f"WITH {KEPT_CANDIDATES} SELECT name, page, level, {duck_score()} AS score FROM kept"
+    f" WHERE {OPEN_SYLLABLE_NAME_DUCK}")

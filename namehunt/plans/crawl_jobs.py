@@ -10,7 +10,7 @@ from namehunt.operators import entries as E
 from namehunt.operators import merge as M
 from namehunt.session import run_folder
 from namehunt.sources.tables import read_table
-from namehunt.sources.topic import decode_messages, first_entry_day, non_null_count
+from namehunt.sources.topic import TOPIC_DECODE_SQL, decode_messages, first_entry_day, non_null_count
 
 #: Offsets per block when computing the running maximum timestamp of a partition.
 OFFSET_BLOCK = 1 << 20
@@ -197,3 +197,52 @@ def level_changes(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.lag("level").over(w).alias("prev_level"), "level")
             .where(F.col("prev_day").isNotNull() & (F.col("level") != F.col("prev_level")))
             .withColumn("change", F.col("level") - F.col("prev_level")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+_DATED = TOPIC_DECODE_SQL + (
+    ", dated AS (SELECT * FROM record_stats WHERE page IS NOT NULL AND crawl_date IS NOT NULL)\n")
+CRAWL_COVERAGE_SQL = _DATED + (
+    "SELECT crawl_date, count(*) AS records, count(DISTINCT page) AS pages, CAST(sum(entries) AS BIGINT) AS entries,"
+    " count(*) - count(DISTINCT page) AS repeats FROM dated GROUP BY crawl_date")
+CRAWL_GAPS_SQL = _DATED + (
+    "SELECT d.crawl_date, p.page FROM (SELECT DISTINCT crawl_date FROM dated) d, (SELECT DISTINCT page FROM dated) p"
+    " WHERE NOT EXISTS (SELECT 1 FROM dated x WHERE x.crawl_date = d.crawl_date AND x.page = p.page)")
+DUPLICATE_MESSAGES_SQL = _DATED + (
+    "SELECT crawl_date, page, count(*) AS copies, count(DISTINCT value) AS distinct_values,"
+    " min(\"timestamp\") AS first_timestamp, max(\"timestamp\") AS last_timestamp"
+    " FROM dated GROUP BY crawl_date, page HAVING count(*) > 1")
+LATE_MESSAGES_SQL = (
+    "SELECT \"partition\", \"offset\", \"timestamp\", epoch_us(prev_max) - epoch_us(\"timestamp\") AS behind_us FROM ("
+    " SELECT *, max(\"timestamp\") OVER (PARTITION BY \"partition\" ORDER BY \"offset\""
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM rank_topic) t"
+    " WHERE prev_max > \"timestamp\"")
+TOPIC_PARTITION_SUMMARY_SQL = (
+    "SELECT \"partition\", count(*) AS records, min(\"offset\") AS min_offset, max(\"offset\") AS max_offset,"
+    " count(*) FILTER (WHERE value IS NULL) AS null_values, min(\"timestamp\") AS min_timestamp,"
+    " max(\"timestamp\") AS max_timestamp FROM rank_topic GROUP BY \"partition\"")
+UPSERT_PAGE_SNAPSHOTS_SQL = _DATED + (
+    "SELECT crawl_date, page, \"partition\", \"offset\", \"timestamp\", CAST(entries AS INTEGER) AS entries, copies"
+    " FROM (SELECT *, count(*) OVER (PARTITION BY crawl_date, page) AS copies, row_number() OVER ("
+    " PARTITION BY crawl_date, page ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) AS rn"
+    " FROM dated) t WHERE rn = 1")
+UPSERT_CHARACTERS_SQL = TOPIC_DECODE_SQL + (
+    ", ch AS (SELECT *, substr(date, 1, 10) AS day FROM entries"
+    " WHERE world_name IS NOT NULL AND character_name IS NOT NULL)\n"
+    "SELECT world_name, character_name, day AS last_day, character_level AS level, page, ranking, first_day,"
+    " appearances FROM (SELECT *, min(day) OVER w AS first_day, count(*) OVER w AS appearances,"
+    " row_number() OVER (PARTITION BY world_name, character_name ORDER BY day DESC NULLS LAST,"
+    " \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC, pos ASC) AS rn FROM ch"
+    " WINDOW w AS (PARTITION BY world_name, character_name)) t WHERE rn = 1")
+LEVEL_CHANGES_SQL = TOPIC_DECODE_SQL + (
+    ", daily AS (SELECT world_name, character_name, substr(date, 1, 10) AS day, max(character_level) AS level"
+    " FROM entries WHERE world_name IS NOT NULL AND character_name IS NOT NULL AND date IS NOT NULL"
+    " AND character_level IS NOT NULL GROUP BY ALL)\n"
+    "SELECT world_name, character_name, day, prev_day, prev_level, level, level - prev_level AS change FROM ("
+    " SELECT *, lag(day) OVER w AS prev_day, lag(level) OVER w AS prev_level FROM daily"
+    " WINDOW w AS (PARTITION BY world_name, character_name ORDER BY day)) t"
+    " WHERE prev_day IS NOT NULL AND level <> prev_level")
+CRAWL_PROGRESS_SQL = _DATED + (
+    "SELECT crawl_date, count(*) AS records, count(DISTINCT page) AS pages, CAST(sum(entries) AS BIGINT) AS entries"
+    " FROM dated GROUP BY crawl_date")

@@ -15,7 +15,9 @@ from namehunt.schemas import CANDIDATE, SCORED_CANDIDATE
 from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
 from namehunt.sources.tables import read_table
-from namehunt.sources.topic import decode_messages, first_entry_day
+from namehunt.sources.topic import TOPIC_DECODE_SQL, decode_messages, first_entry_day
+from namehunt.plans._reference_sql import duck_bin, duck_score
+from namehunt.plans.topic_jobs import OPEN_SYLLABLE_NAME_DUCK, PROJECT_ENTRIES_SQL
 
 HIGH_LEVEL = 250
 MAX_LEVEL = 61
@@ -167,3 +169,51 @@ def topic_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """End to end from the topic: 50 sampled candidates scoring at least 0.95."""
     return recommendations(_topic(spark, base_dir), run_folder(spark, "topic_recommendations"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+_PROJECTED = PROJECT_ENTRIES_SQL
+_LEVELLED = _PROJECTED + (
+    ", levelled AS (SELECT *, CASE WHEN level >= 250 THEN 'high' ELSE 'ordinary' END AS cohort FROM projected"
+    " WHERE level IS NOT NULL AND name IS NOT NULL)\n")
+NAME_LENGTH_SHARE_SQL = _LEVELLED + (
+    "SELECT cohort, count(*) AS entries, count(*) FILTER (WHERE length(name) = 2) AS two_char,"
+    " (count(*) FILTER (WHERE length(name) = 2)) / count(*) AS share FROM levelled GROUP BY cohort")
+NAME_LENGTH_DISTRIBUTION_SQL = _LEVELLED + (
+    "SELECT cohort, CAST(length(name) AS INTEGER) AS length, count(*) AS entries FROM levelled GROUP BY ALL")
+LEVEL_HISTOGRAM_SQL = _PROJECTED + (
+    "SELECT level, count(*) AS entries, count(*) FILTER (WHERE length(name) = 2) AS two_char FROM projected GROUP BY level")
+NAME_SCRIPT_COUNTS_SQL = _PROJECTED + (
+    "SELECT script, count(*) AS entries, count(DISTINCT name) AS names FROM (SELECT name, CASE"
+    " WHEN name IS NULL THEN 'null'"
+    " WHEN regexp_full_match(name, '[\\x{AC00}-\\x{D7A3}]+') THEN 'hangul'"
+    " WHEN regexp_full_match(name, '[A-Za-z0-9]+') THEN 'latin'"
+    " WHEN regexp_full_match(name, '[\\x{AC00}-\\x{D7A3}A-Za-z0-9]+') THEN 'mixed'"
+    " ELSE 'other' END AS script FROM projected) t GROUP BY script")
+TOP_REPEATED_NAMES_SQL = TOPIC_DECODE_SQL + (
+    "SELECT CAST(row_number() OVER (ORDER BY entries DESC, name) AS INTEGER) AS rank, name, entries, worlds FROM ("
+    " SELECT character_name AS name, count(*) AS entries, count(DISTINCT world_name) AS worlds FROM entries"
+    " WHERE character_name IS NOT NULL GROUP BY character_name) t ORDER BY entries DESC, name LIMIT 20")
+APPROX_NAME_FREQUENCIES_SQL = TOPIC_DECODE_SQL + (
+    ", named AS (SELECT character_name AS name FROM entries WHERE character_name IS NOT NULL)\n"
+    "SELECT name, CAST(count(*) AS DOUBLE) AS approx_entries FROM named GROUP BY name"
+    " HAVING count(*) >= 0.001 * (SELECT count(*) FROM named)")
+_COHORTS = _PROJECTED + (
+    ", two AS (SELECT * FROM projected WHERE length(name) = 2 AND level IS NOT NULL),"
+    " cohorts AS (SELECT 'low' AS cohort, name, page, level FROM two WHERE level <= 61"
+    " UNION ALL SELECT 'high', name, page, level FROM two WHERE level >= 250"
+    f" UNION ALL SELECT 'open', name, page, level FROM two WHERE level <= 61 AND {OPEN_SYLLABLE_NAME_DUCK})\n")
+BUILD_COHORTS_SQL = _COHORTS + "SELECT cohort, name, page, level FROM cohorts"
+TOPIC_COHORT_HISTOGRAMS_SQL = _COHORTS + (
+    f", binned AS (SELECT cohort, {duck_bin(duck_score())} AS bin FROM cohorts)\n"
+    "SELECT cohort, bin, count(*) AS entries, count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share"
+    " FROM binned WHERE bin IS NOT NULL GROUP BY cohort, bin")
+_TOPIC_SCORED = _PROJECTED + (
+    f", scored AS (SELECT name, page, level, {duck_score()} AS score FROM projected"
+    " WHERE level <= 61 AND length(name) = 2)\n")
+TOPIC_SCORED_CANDIDATES_SQL = _TOPIC_SCORED + "SELECT name, page, level, score FROM scored ORDER BY score DESC, name, page, level"
+TOPIC_RECOMMENDATIONS_SQL = _TOPIC_SCORED + (
+    "SELECT name, page, level, score FROM scored WHERE score >= 0.95"
+    " ORDER BY md5('42:' || coalesce(CAST(page AS VARCHAR), '') || ':' || coalesce(CAST(level AS VARCHAR), '')"
+    " || ':' || name), page, level, name LIMIT 50")

@@ -152,3 +152,40 @@ def fetch_candidates(spark: SparkSession, base_dir: str, max_level: int = 61) ->
     return (rows.where((F.col("character_level") <= F.lit(max_level)) & has_length(F.col("character_name"), 2))
             .select(*KEY, F.col("character_level").alias("level"), F.col("character_name").alias("name")))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+_FETCH_LISTS = (
+    "WITH f AS (SELECT *, CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'"
+    " AND json_type(body, '$.ranking') = 'ARRAY' THEN CAST(json_array_length(body, '$.ranking') AS INTEGER) END"
+    " AS list_len FROM api_fetches)\n")
+FETCH_STATUS_COUNTS_SQL = (
+    "SELECT request_date, status, count(*) AS requests, count(DISTINCT page) AS pages,"
+    " count(*) FILTER (WHERE attempt > 1) AS retries FROM api_fetches GROUP BY request_date, status")
+PENDING_PAGES_SQL = _FETCH_LISTS + (
+    "SELECT request_date, page, attempts, last_status, last_requested_at FROM ("
+    " SELECT request_date, page, count(*) OVER w AS attempts, count(list_len) OVER w AS usable,"
+    " status AS last_status, requested_at AS last_requested_at,"
+    " row_number() OVER (PARTITION BY request_date, page ORDER BY attempt DESC, request_id DESC) AS rn"
+    " FROM f WINDOW w AS (PARTITION BY request_date, page)) t WHERE rn = 1 AND usable = 0")
+RESOLVE_FETCHES_SQL = _FETCH_LISTS + (
+    ", g AS (SELECT request_date, page, count(*) AS attempts, bool_or(list_len IS NOT NULL) AS ok,"
+    " bool_or(status = 200) AS any_200,"
+    " arg_max(status, (attempt, request_id)) AS last_status,"
+    " arg_min(list_len, (attempt, request_id)) FILTER (WHERE list_len IS NOT NULL) AS entries,"
+    " min(attempt) FILTER (WHERE list_len IS NOT NULL) AS first_ok_attempt FROM f GROUP BY request_date, page)\n"
+    "SELECT request_date, page, attempts, CASE WHEN ok THEN 'ok' WHEN any_200 THEN 'no_ranking'"
+    " WHEN last_status IS NOT NULL AND last_status <> 429 AND NOT (last_status BETWEEN 500 AND 599) THEN 'rejected'"
+    " ELSE 'failed' END AS outcome, entries, first_ok_attempt FROM g")
+FETCH_CANDIDATES_SQL = _FETCH_LISTS + (
+    ", u AS (SELECT request_date, page, arg_min(body, (attempt, request_id)) AS body FROM f"
+    " WHERE list_len IS NOT NULL GROUP BY request_date, page),"
+    " e AS (SELECT request_date, page, x.e FROM u, UNNEST(CAST(json_extract(body, '$.ranking') AS JSON[])) AS x(e)"
+    " WHERE json_type(x.e) = 'OBJECT'),"
+    " t AS (SELECT request_date, page,"
+    " CASE WHEN json_type(e, '$.character_level') IN ('UBIGINT', 'BIGINT')"
+    " THEN TRY_CAST(json_extract(e, '$.character_level') AS INTEGER) END AS level,"
+    " CASE WHEN json_type(e, '$.character_name') = 'VARCHAR' THEN json_extract_string(e, '$.character_name') END AS name"
+    " FROM e)\n"
+    "SELECT request_date, page, level, name FROM t WHERE level <= 61 AND length(name) = 2")

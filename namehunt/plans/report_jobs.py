@@ -9,6 +9,7 @@ from namehunt.schemas import COHORT_EXPORT
 from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
 from namehunt.sources.tables import read_table
+from namehunt.plans._reference_sql import USABLE, duck_bin, duck_label, duck_nan
 
 from pyspark.sql import types as T
 
@@ -77,3 +78,36 @@ def cohort_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = publish(_exports(spark, base_dir), run_folder(spark, "cohort_csv"), fmt="csv",
                      options={"header": "true"}, single_file=True)
     return read_csv(spark, folder, COHORT_EXPORT, header=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+
+SCORE_BINS_SQL = (f"SELECT cohort, name, page, level, score, {duck_bin()} AS bin, {duck_label(duck_bin())} AS score_range"
+                  " FROM cohort_exports")
+SCORE_HISTOGRAM_SQL = (
+    f"SELECT bin, {duck_label()} AS score_range, count(*) AS entries FROM"
+    f" (SELECT {duck_bin()} AS bin FROM cohort_exports WHERE cohort = 'low') t WHERE bin IS NOT NULL GROUP BY bin")
+COHORT_HISTOGRAMS_SQL = (
+    f"SELECT cohort, bin, {duck_label()} AS score_range, count(*) AS entries,"
+    " count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share FROM"
+    f" (SELECT cohort, {duck_bin()} AS bin FROM cohort_exports) t WHERE bin IS NOT NULL GROUP BY cohort, bin")
+COHORT_SCORE_SUMMARY_SQL = (
+    "SELECT cohort, count(*) AS rows, count(*) FILTER (WHERE u) AS scored, count(DISTINCT name) AS names,"
+    " avg(score) FILTER (WHERE u) AS mean_score,"
+    " (count(*) FILTER (WHERE u AND score > 0)) / NULLIF(count(*) FILTER (WHERE u), 0) AS positive_share,"
+    " (count(*) FILTER (WHERE u AND score >= 0.95)) / NULLIF(count(*) FILTER (WHERE u), 0) AS top_share"
+    f" FROM (SELECT *, {USABLE} AS u FROM cohort_exports) t GROUP BY cohort")
+FILTER_SCORE_SQL = "SELECT name, score FROM cohort_exports WHERE cohort = 'low' AND score >= 0.95 AND NOT " + duck_nan()
+RECOMMEND_NAMES_SQL = (
+    "SELECT name FROM cohort_exports WHERE cohort = 'low' AND name IS NOT NULL AND score >= 0.95 AND NOT " + duck_nan()
+    " ORDER BY md5('42:' || coalesce(CAST(page AS VARCHAR), '') || ':' || coalesce(CAST(level AS VARCHAR), '')"
+    " || ':' || name), page, level, name LIMIT 50")
+SCORE_EXTREMES_SQL = (
+    "WITH p AS (SELECT DISTINCT name, score FROM cohort_exports WHERE cohort = 'low' AND name IS NOT NULL"
+    " AND score IS NOT NULL AND NOT " + duck_nan() + ")"
+    " SELECT 'high' AS side, CAST(row_number() OVER (ORDER BY score DESC, name) AS INTEGER) AS rank, name, score"
+    " FROM p QUALIFY rank <= 11"
+    " UNION ALL SELECT 'low', CAST(row_number() OVER (ORDER BY score, name) AS INTEGER), name, score FROM p"
+    " QUALIFY row_number() OVER (ORDER BY score, name) <= 11")
+COHORT_CSV_ROUNDTRIP_SQL = "SELECT cohort, NULLIF(name, '') AS name, page, level, score FROM cohort_exports"

@@ -17,6 +17,7 @@ from namehunt.operators import scoring as S
 from namehunt.session import run_folder
 from namehunt.sources.files import current_version, publish
 from namehunt.sources.tables import read_table
+from namehunt.plans._reference_sql import KEPT_CANDIDATES, USABLE, duck_score
 
 SCORE_TABLE = "name string, score double, source string"
 
@@ -69,3 +70,19 @@ def merge_name_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                         run_folder(spark, "name_scores"))
 
 __all__ = ["exported_scores", "merge_name_scores", "merge_scores", "unscored", "unscored_names", "os"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+_EXPORTED = (
+    f"exported AS (SELECT name, max(score) AS score FROM cohort_exports WHERE cohort = 'low' AND name IS NOT NULL"
+    f" AND {USABLE} GROUP BY name)")
+UNSCORED_NAMES_SQL = (
+    f"WITH {KEPT_CANDIDATES}, {_EXPORTED} SELECT name, count(*) AS rows FROM kept"
+    " WHERE name NOT IN (SELECT name FROM exported) GROUP BY name")
+MERGE_NAME_SCORES_SQL = (
+    f"WITH {KEPT_CANDIDATES}, {_EXPORTED}, names AS (SELECT name FROM kept UNION"
+    " SELECT name FROM cohort_exports WHERE cohort = 'low' AND name IS NOT NULL)"
+    " SELECT n.name, coalesce(x.score, " + duck_score("n.name") + ") AS score,"
+    " CASE WHEN x.score IS NOT NULL THEN 'export' ELSE 'classifier' END AS source"
+    " FROM names n LEFT JOIN exported x ON n.name = x.name")

@@ -8,12 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from namehunt.operators import entries as E
-from namehunt.schemas import CANDIDATE
+from namehunt.schemas import CANDIDATE, ENTRY_FIELD_NAMES
 from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
 from namehunt.sources.tables import read_table
 from namehunt.sources.topic import (
-    CORRUPT, decode_messages, encode_message, is_json_object, message_text, non_null_count,
+    CORRUPT, TOPIC_DECODE_SQL, decode_messages, encode_message, is_json_object, message_text, non_null_count,
     parse_message,
 )
 
@@ -107,7 +107,8 @@ def roundtrip(records: DataFrame) -> DataFrame:
     reencoded = decoded.select("partition", "offset",
                                encode_message(F.col("page"), F.col("ranking")).alias("value"))
     again = decode_messages(reencoded, keep=["partition", "offset"])
-    return E.explode_entries(again, keep=["partition", "offset", "page"])
+    rows = E.explode_entries(again, keep=["partition", "offset", "page"])
+    return rows.select("partition", "offset", "pos", "page", *ENTRY_FIELD_NAMES)
 
 
 def message_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,3 +209,43 @@ def limit_pages(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
                            F.from_json(message_text(F.col("value")), "page int")["page"].alias("page"))
     return pages.orderBy(F.asc_nulls_last("page"), "partition", "offset").limit(n)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
+
+#: Two code points, neither a line terminator, optionally followed by one final terminator.
+_TERMINATORS = "chr(10), chr(13), chr(133), chr(8232), chr(8233)"
+_TWO_CHAR_PATTERN_DUCK = (
+    "(length(name) BETWEEN 2 AND 4"
+    f" AND substr(name, 1, 1) NOT IN ({_TERMINATORS}) AND substr(name, 2, 1) NOT IN ({_TERMINATORS})"
+    f" AND (length(name) = 2 OR (length(name) = 3 AND substr(name, 3, 1) IN ({_TERMINATORS}))"
+    " OR (length(name) = 4 AND substr(name, 3, 2) = chr(13) || chr(10))))")
+OPEN_SYLLABLE_NAME_DUCK = (
+    "(name = '' OR list_bool_and(list_transform(string_split(name, ''),"
+    " lambda c: unicode(c) BETWEEN 44032 AND 55203 AND (unicode(c) - 44032) % 28 = 0)))")
+
+PROJECT_ENTRIES_SQL = TOPIC_DECODE_SQL + (
+    ", projected AS (SELECT page, character_level AS level, character_name AS name FROM entries)\n")
+INGEST_CANDIDATES_SQL = PROJECT_ENTRIES_SQL + "SELECT page, level, name FROM projected WHERE level <= 61 AND length(name) = 2"
+PROJECT_ENTRIES_ALL_SQL = PROJECT_ENTRIES_SQL + "SELECT page, level, name FROM projected"
+FILTER_LEVEL_SQL = PROJECT_ENTRIES_SQL + "SELECT page, level, name FROM projected WHERE level <= 61"
+FILTER_NAME_LENGTH_SQL = PROJECT_ENTRIES_SQL + "SELECT page, level, name FROM projected WHERE length(name) = 2"
+FILTER_NAME_PATTERN_SQL = PROJECT_ENTRIES_SQL + f"SELECT page, level, name FROM projected WHERE {_TWO_CHAR_PATTERN_DUCK}"
+FILTER_OPEN_SYLLABLES_SQL = PROJECT_ENTRIES_SQL + (
+    f"SELECT page, level, name FROM projected WHERE name IS NOT NULL AND {OPEN_SYLLABLE_NAME_DUCK}")
+PREVIEW_ROWS_SQL = INGEST_CANDIDATES_SQL + " ORDER BY page NULLS FIRST, level NULLS FIRST, name NULLS FIRST LIMIT 1"
+FLATTEN_ENTRIES_SQL = TOPIC_DECODE_SQL + (
+    "SELECT \"partition\", \"offset\", pos, page, date, ranking, character_name, world_name, class_name,"
+    " sub_class_name, character_level, character_exp, character_popularity, character_guildname FROM entries")
+DECODE_PAGES_SQL = TOPIC_DECODE_SQL + (
+    "SELECT \"partition\", \"offset\", page, CASE WHEN is_object THEN CAST(entries AS INTEGER) END AS entries"
+    " FROM record_stats")
+SHORT_PAGES_SQL = TOPIC_DECODE_SQL + (
+    "SELECT \"partition\", \"offset\", page, CAST(entries AS INTEGER) AS entries,"
+    " CASE WHEN page > 352999 THEN 0 ELSE 200 END AS expected FROM record_stats"
+    " WHERE page IS NOT NULL AND entries <> CASE WHEN page > 352999 THEN 0 ELSE 200 END")
+RANK_POSITION_CHECK_SQL = TOPIC_DECODE_SQL + (
+    "SELECT \"partition\", \"offset\", pos, page, ranking, (CAST(page AS BIGINT) - 1) * 200 + pos + 1 AS expected"
+    " FROM entries WHERE page IS NOT NULL AND (ranking IS NULL OR ranking <> (CAST(page AS BIGINT) - 1) * 200 + pos + 1)")
+LIMIT_PAGES_SQL = TOPIC_DECODE_SQL + (
+    "SELECT \"partition\", \"offset\", page FROM records ORDER BY page NULLS LAST, \"partition\", \"offset\" LIMIT 100")

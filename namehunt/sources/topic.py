@@ -101,3 +101,48 @@ def write_messages_kafka(messages: DataFrame, bootstrap_servers: str, topic: str
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic)
      .save())
+
+
+def _duck_field(name: str, spark_type: str) -> str:
+    if spark_type == "string":
+        return f"CASE WHEN json_type(e, '$.{name}') = 'VARCHAR' THEN json_extract_string(e, '$.{name}') END AS {name}"
+    sql_type = {"int": "INTEGER", "bigint": "BIGINT"}[spark_type]
+    return (f"CASE WHEN json_type(e, '$.{name}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN TRY_CAST(json_extract(e, '$.{name}') AS {sql_type}) END AS {name}")
+
+
+def _duck_entry_columns() -> str:
+    from namehunt.schemas import ENTRY_FIELDS
+
+    return ",\n    ".join(_duck_field(n, t.simpleString()) for n, t in ENTRY_FIELDS)
+
+
+#: DuckDB statement prefix defining the decoded topic, for checking the Spark
+#: decoder against an independent engine.  ``records`` holds one row per topic
+#: record with its page, ranking list and crawl date; ``entries`` one typed
+#: row per object element of the list with its 0-based position.
+TOPIC_DECODE_SQL = f"""WITH raw AS (
+  SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS txt FROM rank_topic
+), obj AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS o FROM raw
+), records AS (
+  SELECT "partition", "offset", "timestamp", value, o IS NOT NULL AS is_object,
+    CASE WHEN json_type(o, '$.page') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(o, '$.page') AS INTEGER) END AS page,
+    CASE WHEN json_type(o, '$.ranking') = 'ARRAY' THEN CAST(json_extract(o, '$.ranking') AS JSON[]) END AS ranking_list
+  FROM obj
+), elements AS (
+  SELECT r."partition", r."offset", r."timestamp", r.page, CAST(u.pos - 1 AS INTEGER) AS pos, u.e
+  FROM records r, UNNEST(r.ranking_list) WITH ORDINALITY AS u(e, pos)
+  WHERE json_type(u.e) = 'OBJECT'
+), entries AS (
+  SELECT "partition", "offset", "timestamp", page, pos,
+    {_duck_entry_columns()}
+  FROM elements
+), record_stats AS (
+  SELECT r."partition", r."offset", r."timestamp", r.value, r.page, r.is_object,
+    (SELECT count(*) FROM UNNEST(r.ranking_list) AS x(e) WHERE json_type(x.e) = 'OBJECT') AS entries,
+    (SELECT substr(json_extract_string(x.e, '$.date'), 1, 10) FROM UNNEST(r.ranking_list) WITH ORDINALITY AS x(e, i)
+      WHERE json_type(x.e) = 'OBJECT' ORDER BY x.i LIMIT 1) AS crawl_date
+  FROM records r
+)
+"""
