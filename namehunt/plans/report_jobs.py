@@ -100,7 +100,7 @@ COHORT_SCORE_SUMMARY_SQL = (
     f" FROM (SELECT *, {USABLE} AS u FROM cohort_exports) t GROUP BY cohort")
 FILTER_SCORE_SQL = "SELECT name, score FROM cohort_exports WHERE cohort = 'low' AND score >= 0.95 AND NOT " + duck_nan()
 RECOMMEND_NAMES_SQL = (
-    "SELECT name FROM cohort_exports WHERE cohort = 'low' AND name IS NOT NULL AND score >= 0.95 AND NOT " + duck_nan()
+    "SELECT name FROM cohort_exports WHERE cohort = 'low' AND name IS NOT NULL AND score >= 0.95 AND NOT " + duck_nan() +
     " ORDER BY md5('42:' || coalesce(CAST(page AS VARCHAR), '') || ':' || coalesce(CAST(level AS VARCHAR), '')"
     " || ':' || name), page, level, name LIMIT 50")
 SCORE_EXTREMES_SQL = (
