@@ -13,8 +13,7 @@ from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
 from namehunt.sources.tables import read_table
 from namehunt.sources.topic import (
-    CORRUPT, TOPIC_DECODE_SQL, decode_messages, encode_message, is_json_object, message_text, non_null_count,
-    parse_message,
+    TOPIC_DECODE_SQL, decode_messages, encode_message, message_text, non_null_count,
 )
 
 log = logging.getLogger("namehunt")
@@ -118,35 +117,17 @@ def message_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-record checks
 
-def _object_flag(text: Column, corrupt: Column) -> Column:
-    """Whether the message text is a JSON object.
-
-    A clean parse that starts with ``{`` is an object.  Only records the
-    parser flagged are checked again, so the extra parse runs on damaged
-    records alone.
-    """
-    starts = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(~corrupt, starts).otherwise(starts & is_json_object(text))
-
-
 def _classified(records: DataFrame) -> DataFrame:
-    text = message_text(F.col("value"))
-    parsed = records.select("partition", "offset", "value",
-                            parse_message(text, with_corrupt=True).alias("_m"))
-    corrupt = F.col(f"_m.{CORRUPT}").isNotNull()
-    is_object = _object_flag(message_text(F.col("value")), corrupt)
-    entries = non_null_count(F.col("_m.ranking"))
+    decoded = decode_messages(records, with_corrupt=True, keep=["partition", "offset", "value"])
+    entries = non_null_count(F.col("ranking"))
     status = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~is_object, F.lit("not_json"))
-              .when(corrupt, F.lit("mistyped"))
-              .when(F.col("_m.page").isNull(), F.lit("no_page"))
+              .when(~F.col("is_object"), F.lit("not_json"))
+              .when(F.col("corrupt"), F.lit("mistyped"))
+              .when(F.col("page").isNull(), F.lit("no_page"))
               .when(entries == 0, F.lit("no_entries"))
               .otherwise(F.lit("ok")))
-    return (parsed.select("partition", "offset", "value", status.alias("status"),
-                          F.col("_m.page").alias("page"), entries.alias("_entries"))
-            .withColumn("entries", F.when(F.col("status").isin("null_value", "not_json"),
-                                          F.lit(None).cast("int")).otherwise(F.col("_entries")))
-            .drop("_entries"))
+    return decoded.select("partition", "offset", "value", status.alias("status"), "page",
+                          F.when(F.col("is_object"), entries).alias("entries"))
 
 
 def classify_messages(records: DataFrame) -> DataFrame:
@@ -172,14 +153,10 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page number and non-null entry count of every record (null entries for non-objects)."""
-    records = _topic(spark, base_dir)
-    text = message_text(F.col("value"))
-    parsed = records.select("partition", "offset", "value",
-                            parse_message(text, fields=["date"], with_corrupt=True).alias("_m"))
-    corrupt = F.col(f"_m.{CORRUPT}").isNotNull()
-    is_object = F.col("value").isNotNull() & _object_flag(text, corrupt)
-    return parsed.select("partition", "offset", F.col("_m.page").alias("page"),
-                         F.when(is_object, non_null_count(F.col("_m.ranking"))).alias("entries"))
+    decoded = decode_messages(_topic(spark, base_dir), fields=["date"], with_corrupt=True,
+                              keep=["partition", "offset"])
+    return decoded.select("partition", "offset", "page",
+                          F.when(F.col("is_object"), non_null_count(F.col("ranking"))).alias("entries"))
 
 
 def short_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,10 +181,8 @@ def rank_position_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def limit_pages(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` records by decoded page (nulls last), partition and offset."""
-    records = _topic(spark, base_dir)
-    pages = records.select("partition", "offset",
-                           F.from_json(message_text(F.col("value")), "page int")["page"].alias("page"))
-    return pages.orderBy(F.asc_nulls_last("page"), "partition", "offset").limit(n)
+    pages = decode_messages(_topic(spark, base_dir), fields=["date"], keep=["partition", "offset"])
+    return pages.select("partition", "offset", "page").orderBy(F.asc_nulls_last("page"), "partition", "offset").limit(n)
 
 
 

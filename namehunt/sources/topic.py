@@ -60,16 +60,26 @@ def decode_messages(records: DataFrame, fields: list[str] | None = None,
                     with_corrupt: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Records with their message decoded into ``page`` and ``ranking``.
 
+    A message that is not a complete JSON object gets a null page and a null
+    ranking, even where the parser salvaged fields read before the damage.
+    The parser flags such messages, so the second look at the text
+    (``json_object_keys``) runs on flagged records only.
+
     ``keep`` lists record columns to carry along (default: partition, offset,
-    timestamp).  With ``with_corrupt`` a ``corrupt`` column flags messages that
-    did not fully match the schema.
+    timestamp).  With ``with_corrupt`` the columns ``corrupt`` (the message
+    did not fully match the schema) and ``is_object`` are added.
     """
     keep = ["partition", "offset", "timestamp"] if keep is None else keep
-    parsed = records.select(*keep, parse_message(message_text(F.col("value")), fields, with_corrupt).alias("_m"))
-    cols = [*keep, F.col("_m.page").alias("page"), F.col("_m.ranking").alias("ranking")]
+    text = message_text(F.col("value"))
+    parsed = records.select(*keep, text.alias("_t"), parse_message(text, fields, True).alias("_m"))
+    corrupt = F.col(f"_m.{CORRUPT}").isNotNull()
+    is_object = F.col("_t").isNotNull() & F.when(~corrupt, F.lit(True)).otherwise(is_json_object(F.col("_t")))
+    flagged = parsed.select(*keep, "_m", corrupt.alias("corrupt"), is_object.alias("is_object"))
+    cols = [*keep, F.when(F.col("is_object"), F.col("_m.page")).alias("page"),
+            F.when(F.col("is_object"), F.col("_m.ranking")).alias("ranking")]
     if with_corrupt:
-        cols.append(F.col(f"_m.{CORRUPT}").isNotNull().alias("corrupt"))
-    return parsed.select(*cols)
+        cols += ["corrupt", "is_object"]
+    return flagged.select(*cols)
 
 
 def non_null_count(ranking: Column) -> Column:
