@@ -124,7 +124,7 @@ def fetch_pages(requests_df: DataFrame, client_factory: Callable[[], Client], ma
             for req in batch.itertuples(index=False):
                 for attempt, at, status, body in fetch_with_retries(client, req.url, max_attempts, backoff):
                     rows.append((req.request_date, int(req.page), attempt, req.url,
-                                 pd.Timestamp(at, unit="s"), status, body))
+                                 pd.Timestamp(int(at * 1_000_000), unit="us"), status, body))
                 if min_interval:
                     time.sleep(min_interval)
             out = pd.DataFrame(rows, columns=["request_date", "page", "attempt", "url", "requested_at",
