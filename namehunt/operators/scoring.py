@@ -131,6 +131,19 @@ def name_scores(rows: DataFrame, factory: ClassifierFactory | None = None, **kw)
                         signed_score(F.col("label"), F.col("confidence"), POSITIVE).alias("score"))
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` to the shared checkpoint folder and cut their lineage.
+
+    Scoring reads its rows twice (distinct names, then the join back); rows
+    derived from decoded messages are checkpointed once so the messages are
+    parsed once, and a lost executor recomputes from the checkpoint.
+    """
+    from namehunt.session import checkpoint_dir
+
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def score_rows(rows: DataFrame, factory: ClassifierFactory | None = None, **kw) -> DataFrame:
     """Each row with its name's score, one output row per input row with a non-null name."""
     scores = name_scores(rows, factory, **kw).select("name", "score")

@@ -133,13 +133,13 @@ def build_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_cohort_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohorts from the topic, each distinct name scored once, rows counted per score bin."""
-    scored = S.score_rows(topic_cohorts(_topic(spark, base_dir)))
-    return R.cohort_histograms(scored, with_labels=False)
+    cohorts = S.materialize(topic_cohorts(_topic(spark, base_dir)))
+    return R.cohort_histograms(S.score_rows(cohorts), with_labels=False)
 
 
 def scored_candidates(records: DataFrame, out_root: str, factory: S.ClassifierFactory | None = None) -> DataFrame:
     """Candidates from the topic scored once per distinct name, written as one sorted CSV file."""
-    candidates = E.topic_candidates(records)
+    candidates = S.materialize(E.topic_candidates(records))
     scored = S.order_by_score(S.score_rows(candidates, factory).select("name", "page", "level", "score"))
     folder = publish(scored, out_root, fmt="csv", options={"header": "true"}, single_file=True)
     return read_csv(records.sparkSession, folder, SCORED_CANDIDATE, header=True)

@@ -22,6 +22,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema when one is known."""
+    if name == "rank_topic":
+        from namehunt.sources.topic import read_topic_table
+
+        return read_topic_table(spark, table_path(base_dir, name))
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

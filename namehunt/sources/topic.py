@@ -17,7 +17,21 @@ CORRUPT = "_corrupt"
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """Topic records kept as a columnar table (one row per record, Kafka columns)."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
+    return spread_for_parsing(spark.read.schema(TOPIC_RECORD).parquet(path))
+
+
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread records over all cores when the scan yields fewer tasks than that.
+
+    Decoding JSON costs CPU per byte, but a scan is split by bytes and row
+    groups, so a small topic copy can land in one task.  Large inputs already
+    scan in many more tasks than cores and are left as they are, so no
+    shuffle is added at scale.
+    """
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < target:
+        return records.repartition(target)
+    return records
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
