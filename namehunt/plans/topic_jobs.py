@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.operators import entries as E
 from namehunt.schemas import CANDIDATE, ENTRY_FIELD_NAMES
@@ -13,7 +13,7 @@ from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
 from namehunt.sources.tables import read_table
 from namehunt.sources.topic import (
-    TOPIC_DECODE_SQL, decode_messages, encode_message, message_text, non_null_count,
+    TOPIC_DECODE_SQL, decode_messages, encode_message, non_null_count,
 )
 
 log = logging.getLogger("namehunt")
