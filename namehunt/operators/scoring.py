@@ -109,14 +109,13 @@ def predict_names(names: DataFrame, factory: ClassifierFactory | None = None,
         label, confidence = HashClassifier.columns(F.col("name"))
         return names.select("name", label.alias("label"), confidence.alias("confidence"))
     spark = names.sparkSession
-    from namehunt.session import checkpoint_dir, ship_package
+    from namehunt.session import ship_package
 
     ship_package(spark)
     n = partitions or spark.sparkContext.defaultParallelism
     scored = names.repartition(n).mapInPandas(_predict_partitions(factory), PREDICTION_SCHEMA)
     if checkpoint:
-        checkpoint_dir(spark)
-        scored = scored.checkpoint(eager=True)
+        scored = materialize(scored)
     return scored
 
 
@@ -132,16 +131,20 @@ def name_scores(rows: DataFrame, factory: ClassifierFactory | None = None, **kw)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` to the shared checkpoint folder and cut their lineage.
+    """Write ``rows`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Scoring reads its rows twice (distinct names, then the join back); rows
-    derived from decoded messages are checkpointed once so the messages are
-    parsed once, and a lost executor recomputes from the checkpoint.
+    This cuts the lineage after computing ``rows`` exactly once (an eager
+    ``checkpoint()`` without caching computes its input twice).  Scoring reads
+    its rows twice, distinct names and then the join back, so rows derived
+    from decoded messages are materialized once; a lost executor resumes
+    from the written table.
     """
-    from namehunt.session import checkpoint_dir
+    from namehunt.session import run_folder
 
-    checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    spark = rows.sparkSession
+    folder = run_folder(spark, "materialized")
+    rows.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def score_rows(rows: DataFrame, factory: ClassifierFactory | None = None, **kw) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from namehunt.operators import entries as E
 from namehunt.operators import merge as M
+from namehunt.operators.scoring import materialize
 from namehunt.session import run_folder
 from namehunt.sources.tables import read_table
 from namehunt.sources.topic import TOPIC_DECODE_SQL, decode_messages, first_entry_day, non_null_count
@@ -48,8 +49,10 @@ def crawl_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     Each page's set of dates is subtracted from the set of all crawl dates;
     that set holds at most one value per calendar day of crawling and reaches
     the tasks as a scalar subquery, so no pairs are built by a cross join.
+    The distinct (date, page) pairs are checkpointed first so the messages
+    are decoded once for both uses.
     """
-    pairs = dated_records(_topic(spark, base_dir)).select("crawl_date", "page").distinct()
+    pairs = materialize(dated_records(_topic(spark, base_dir)).select("crawl_date", "page").distinct())
     all_dates = pairs.agg(F.sort_array(F.collect_set("crawl_date"))).scalar()
     per_page = pairs.groupBy("page").agg(F.collect_set("crawl_date").alias("seen"))
     return per_page.select(F.explode(F.array_except(all_dates, F.col("seen"))).alias("crawl_date"), "page")
@@ -76,8 +79,7 @@ def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     ever sorted in one task: the maximum of each block of offsets, a running
     maximum over the (few) blocks, then a running maximum inside each block.
     """
-    r = records.select("partition", "offset", "timestamp",
-                       F.floor(F.col("offset") / F.lit(block)).alias("block"))
+    r = records.select("partition", "offset", "timestamp", F.expr(f"offset div {int(block)}").alias("block"))
     per_block = r.groupBy("partition", "block").agg(F.max("timestamp").alias("block_max"))
     before = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("partition", "block", F.max("block_max").over(before).alias("prev_blocks_max"))

@@ -81,11 +81,13 @@ def approx_name_frequencies(spark: SparkSession, base_dir: str, support: float =
     """Names in at least ``support`` of all named entries, with their counts.
 
     Counts are combined map-side before the shuffle, so a frequent name costs
-    one row per task; the total comes from a scalar subquery, not the driver.
+    one row per task.  The per-name counts are checkpointed and the total is a
+    scalar subquery over them, so messages are decoded once and nothing passes
+    through the driver.
     """
     rows = _named_entries(spark, base_dir, ["character_name"])
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(F.col("character_name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    counts = S.materialize(rows.groupBy(F.col("character_name").alias("name")).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= F.lit(support) * total)
             .select("name", F.col("n").cast("double").alias("approx_entries")))
 
