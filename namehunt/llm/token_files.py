@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -85,7 +85,7 @@ class KnownPieces(dict):
     on each line.
     """
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 20
     SPACE = "\t-\r \x85\xa0  -     　"
     PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
     ONE_LINE = re.compile(f" ?[^{SPACE}]+")
@@ -95,13 +95,18 @@ class KnownPieces(dict):
         self.tokenizer = tokenizers.Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The library's own memory of words is of no use here, as it never meets a piece twice.
+        model = self.tokenizer.model
+        model._resize_cache(0)
+        self.tokenizer.model = model
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.newline, = self.ids_of("\n")
 
     def ids_of(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: Iterable[str]) -> None:
         lines = []
         for piece in pieces:
             if self.ONE_LINE.fullmatch(piece):
@@ -119,11 +124,10 @@ class KnownPieces(dict):
         for at in range(0, len(texts), 256):
             some = texts[at:at + 256]
             pieces = [None if any(a in t for a in self.added) else self.PIECE.findall(t) for t in some]
-            new = {p for own in pieces if own for p in own} - self.keys()
-            if len(self) + len(new) > self.LIMIT:
+            met = set().union(*filter(None, pieces))
+            if len(self) + len(met) > self.LIMIT:
                 self.clear()
-                new = {p for own in pieces if own for p in own}
-            self.learn(new)
+            self.learn(p for p in met if p not in self)
             for text, own in zip(some, pieces):
                 yield self.ids_of(text) if own is None else \
                     np.frombuffer(b"".join(map(self.__getitem__, own)), "<u4")
@@ -174,10 +178,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with ``start``, the number of tokens of all blocks before each."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
-    # One row for each task that wrote, so a single window over them stays small.
+    # One row for each task that wrote, so one window over them and a copy on each executor stay small.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_start"))
-    return blocks.join(starts, "part").withColumn("start", F.col("part_start") + F.col("first_token")) \
+    return blocks.join(F.broadcast(starts), "part").withColumn("start", F.col("part_start") + F.col("first_token")) \
         .drop("part_start")
 
 
