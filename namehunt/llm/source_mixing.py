@@ -31,7 +31,7 @@ BLOCK_DOCS = 16
 #: Weights are given for sources, not for documents or hosts: the plan of frames is sent to all executors.
 MAX_SOURCES = 1000
 #: Documents of a source are numbered in groups of about this size.
-GROUP_DOCS = 8192
+GROUP_DOCS = 2048
 
 PLAN_SCHEMA = ("array<struct<name: string, groups: long, frames: array<struct<"
                "first_block: long, end_block: long, first_slot: long, length: long, slots: array<int>>>>>")
