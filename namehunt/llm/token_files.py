@@ -36,7 +36,7 @@ BLOCK_SCHEMA = ("part int, first_token long, n_tokens long, doc_ids array<long>,
 
 def pack(ids: np.ndarray) -> list[dict[str, bytes]]:
     """The levels that hold ``ids``."""
-    levels, rest = [], ids.astype(np.uint64)
+    levels, rest = [], ids.astype(np.uint32)
     while len(rest) or not levels:
         higher = rest >> CHUNK_BITS
         goes_on = higher > 0
@@ -62,19 +62,19 @@ def marks_before(level: dict[str, bytes], position: int) -> int:
 
 def read_ids(levels: list[dict[str, bytes]], start: int, end: int) -> np.ndarray:
     """The ids from position ``start`` to before ``end``; no other chunk is read."""
-    ids = np.zeros(end - start, np.uint64)
+    ids = np.zeros(end - start, np.uint32)
     places = np.arange(end - start)
     for shift, level in enumerate(levels):
         if start == end:
             break
-        ids[places] |= np.frombuffer(level["chunks"], np.uint8, end - start, start).astype(np.uint64) \
-            << np.uint64(shift * CHUNK_BITS)
+        ids[places] |= np.frombuffer(level["chunks"], np.uint8, end - start, start).astype(np.uint32) \
+            << np.uint32(shift * CHUNK_BITS)
         first = start // 8
         bits = np.frombuffer(level["continues"], np.uint8, (end + 7) // 8 - first, first)
         places = places[np.unpackbits(bits)[start - 8 * first:end - 8 * first].astype(bool)]
         start = marks_before(level, start)
         end = start + len(places)
-    return ids.astype("<u4")
+    return ids.astype("<u4", copy=False)
 
 
 class KnownPieces(dict):
@@ -121,8 +121,8 @@ class KnownPieces(dict):
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text.  Texts in which an added token may stand are encoded whole."""
-        for at in range(0, len(texts), 256):
-            some = texts[at:at + 256]
+        for at in range(0, len(texts), 1024):
+            some = texts[at:at + 1024]
             pieces = [None if any(a in t for a in self.added) else self.PIECE.findall(t) for t in some]
             met = set().union(*filter(None, pieces))
             if len(self) + len(met) > self.LIMIT:
@@ -192,10 +192,11 @@ def document_checksums(blocks: DataFrame) -> DataFrame:
             for block in batch.itertuples():
                 ends = np.asarray(block.doc_ends, np.int64)
                 starts = np.r_[0, ends[:-1]]
+                ids = read_ids(block.levels, 0, int(ends[-1]))
                 yield pd.DataFrame({
                     "doc_id": pd.array(list(block.doc_ids), "Int64"), "start": block.start + starts,
                     "n_tokens": ends - starts,
-                    "ids_crc32": [zlib.crc32(read_ids(block.levels, a, b).tobytes()) for a, b in zip(starts, ends)]})
+                    "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]})
 
     return blocks.select("start", "doc_ids", "doc_ends", "levels").mapInPandas(
         checked, "doc_id long, start long, n_tokens long, ids_crc32 long")
