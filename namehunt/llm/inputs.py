@@ -13,6 +13,9 @@ from namehunt.sources.tables import table_path
 #: Vocabulary files are sent to every executor, so their size is checked first.
 MAX_VOCABULARY_BYTES = 64 << 20
 
+#: Beyond so many rows of a few numbers each, about 20 MB, a join shuffles both sides.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
@@ -49,6 +52,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(table: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A stored table of a few short columns, marked for broadcast if it has at most ``most`` rows."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def fresh_name(df: DataFrame, wanted: str) -> str:
     """A column name that ``df`` does not use yet, whatever the case of its letters."""
     taken = {c.lower() for c in df.columns}

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from namehunt.llm.components import connected_components
-from namehunt.llm.inputs import read_documents, whole_text, written
+from namehunt.llm.inputs import read_documents, small_side, whole_text, written
 from namehunt.llm.shingles import shingle_sets
 from namehunt.session import ship_package
 
@@ -101,7 +101,7 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
     """The pairs ``a``-``b`` of sets that are similar, measured on all their n-grams."""
     pairs = written(pairs.distinct(), "pairs")
     involved = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct().join(sets, "row")
-    involved = written(involved.select("row", "doc_id", "low", "high"), "involved").alias("s")
+    involved = small_side(written(involved.select("row", "doc_id", "low"), "involved")).alias("s")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,38 +111,39 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
             yield pd.DataFrame({"row": batch["row"][own], "grams": [_as_long(g) for g, o in zip(grams, own) if o]})
 
     texts = docs.alias("d").join(involved, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))).select("row", "low", "text")
-    full = texts.mapInPandas(full_sets, "row long, grams array<long>").dropDuplicates(["row"])
-    full = written(full, "full-sets")
+    full = written(texts.mapInPandas(full_sets, "row long, grams array<long>"), "full-sets")
     both = pairs.join(full.select(F.col("row").alias("b"), F.col("grams").alias("b_grams")), "b").join(
         full.select(F.col("row").alias("a"), F.col("grams").alias("a_grams")), "a")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     united = F.size("a_grams") + F.size("b_grams") - shared
-    return written(both.where(100 * shared >= like.percent * united).select("a", "b"), "similar")
+    return written(both.where(100 * shared >= like.percent * united).select("a", "b").distinct(), "similar")
 
 
 def similar_sets(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """Links ``a``-``b`` between different sets that connect all similar ones."""
-    firsts = sets.select("row", "copies", F.posexplode("prefix").alias("at", "gram"))
-    leaders = firsts.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("row")).alias("row"))).alias("most"),
-                                         F.count("*").alias("n")).where("n > 1")
-    leaders = written(leaders.select("gram", (-F.col("most.row")).alias("leader")), "leaders")
+    firsts = sets.select(F.posexplode("prefix").alias("at", "gram"), F.col("row").alias("member"))
+    repeated = written(firsts.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     about = lambda name: sets.select(F.col("row").alias(name), F.col("size").alias(f"{name}_size"),
                                      F.col("parity").alias(f"{name}_parity"))
-    meeting = written(firsts.join(leaders, "gram").select("gram", "leader", F.col("row").alias("member"), "at")
-                      .join(about("member"), "member"), "meeting")
+    shared = written(firsts.join(repeated, "gram").join(sets.select(F.col("row").alias("member"), "copies"), "member"),
+                     "shared-grams")
+    leaders = shared.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("member")).alias("row"))).alias("most"))
+    leaders = written(leaders.select("gram", (-F.col("most.row")).alias("leader")), "leaders")
+    meeting = written(shared.drop("copies").join(leaders, "gram"), "meeting")
 
     def can_link(a: str, b: str) -> Column:
         sizes = F.col(f"{a}_size") + F.col(f"{b}_size")
         return like.fits(sizes, F.abs(F.col(f"{a}_size") - F.col(f"{b}_size"))) \
             & like.fits(sizes, parity_distance(f"{a}_parity", f"{b}_parity"))
 
-    with_leader = meeting.where("member != leader").dropDuplicates(["leader", "member"]).join(about("leader"), "leader")
+    with_leader = meeting.where("member != leader").select("leader", "member").distinct() \
+        .join(about("leader"), "leader").join(about("member"), "member")
     led = verified(with_leader.where(can_link("leader", "member")).select(
         F.col("leader").alias("a"), F.col("member").alias("b")), sets, docs, like)
 
     others = meeting.where("member != leader").join(
         led.select(F.col("a").alias("leader"), F.col("b").alias("member"), F.lit(True).alias("led")),
-        ["leader", "member"], "left").fillna(False, ["led"])
+        ["leader", "member"], "left").fillna(False, ["led"]).join(about("member"), "member")
     others = written(others, "others")
     side = lambda name: others.select("gram", F.col("member").alias(name), *(
         F.col(column).alias(f"{name}_{kind}") for kind, column in
