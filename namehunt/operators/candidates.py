@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from namehunt.functions.hangul import is_open_syllable_name
 
 #: A plain decimal integer: optional sign and digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_int(text: Column) -> Column:

@@ -3,29 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from namehunt.functions.hangul import is_open_syllable_name
 from namehunt.functions.names import has_length, matches_two_char_pattern
-from namehunt.schemas import ENTRY_FIELD_NAMES
-from namehunt.sources.topic import decode_messages
+from namehunt.schemas import ENTRY_FIELD_NAMES, entry_schema
+from namehunt.sources.topic import decode_messages, text_value
 
 PROJECT_FIELDS = ["character_level", "character_name"]
 
 
 def explode_entries(decoded: DataFrame, fields: list[str] | None = None,
                     keep: list[str] | None = None) -> DataFrame:
-    """One row per non-null ranking element with its 0-based position.
-
-    ``posexplode_outer`` keeps the parse of each message to a single
-    ``from_json`` call (a plain ``explode`` makes the optimizer copy the parser
-    into an inferred size filter); the null rows it leaves for empty lists and
-    null elements are dropped right after.
-    """
+    """One row per non-null ranking element with its 0-based position and typed fields."""
     fields = ENTRY_FIELD_NAMES if fields is None else fields
     keep = [c for c in decoded.columns if c not in ("ranking",)] if keep is None else keep
-    exploded = decoded.select(*keep, F.posexplode_outer("ranking").alias("pos", "_e"))
+    typed = {f.name: text_value if isinstance(f.dataType, StringType) else (lambda value: value)
+             for f in entry_schema(fields)}
+    exploded = decoded.select(*keep, F.posexplode("ranking").alias("pos", "_e"))
     return (exploded.where(F.col("_e").isNotNull())
-            .select(*keep, "pos", *[F.col("_e")[f].alias(f) for f in fields]))
+            .select(*keep, "pos", *[typed[f](F.col("_e")[f]).alias(f) for f in fields]))
 
 
 def flatten_topic(records: DataFrame, fields: list[str] | None = None) -> DataFrame:

@@ -13,25 +13,35 @@ import os
 
 from pyspark.sql import DataFrame, functions as F
 
+from namehunt.operators.scoring import materialize
 from namehunt.sources.files import current_version, publish_together
 
 PROGRESS_SCHEMA = "partition int, max_offset bigint"
 
 
-def unmerged(records: DataFrame, root: str) -> DataFrame:
-    """Records past the stored per-partition progress of the table at ``root``.
+def unmerged(records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Records that the table at ``root`` has not taken in yet, and the progress once it has.
 
-    The progress table has one row per topic partition, a size fixed by the
-    topic's configuration, so it is broadcast.
+    The end of each topic partition is read and stored first.  Records that
+    arrive while the merge runs lie behind it and are left for the next merge.
+    Both progress tables have one row per topic partition, a number fixed by the
+    topic's configuration, so they are broadcast.
     """
     spark = records.sparkSession
+    ends = records.groupBy("partition").agg(F.max("offset").alias("max_offset"))
     folder = current_version(spark, root)
     if folder is None:
-        return records
-    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(folder, "progress"))
-    return (records.join(F.broadcast(progress), "partition", "left")
-            .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-            .drop("max_offset"))
+        ends = materialize(ends)
+        starts = ends.select("partition", F.lit(None).cast("bigint").alias("taken"))
+    else:
+        old = spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(folder, "progress"))
+        ends = materialize(ends.unionByName(old).groupBy("partition").agg(F.max("max_offset").alias("max_offset")))
+        starts = ends.select("partition").join(old.withColumnRenamed("max_offset", "taken"), "partition", "left")
+    fresh = (records.join(F.broadcast(ends.join(starts, "partition")), "partition")
+             .where((F.col("offset") <= F.col("max_offset"))
+                    & (F.col("taken").isNull() | (F.col("offset") > F.col("taken"))))
+             .select(*records.columns))
+    return fresh, ends
 
 
 def stored(spark, root: str, schema) -> DataFrame | None:
@@ -41,15 +51,5 @@ def stored(spark, root: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(os.path.join(folder, "table"))
 
 
-def new_progress(spark, root: str, records: DataFrame) -> DataFrame:
-    """Per partition, the highest offset merged so far (stored and new)."""
-    seen = records.groupBy("partition").agg(F.max("offset").alias("max_offset"))
-    folder = current_version(spark, root)
-    if folder is not None:
-        old = spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(folder, "progress"))
-        seen = seen.unionByName(old).groupBy("partition").agg(F.max("max_offset").alias("max_offset"))
-    return seen
-
-
 def commit(table: DataFrame, progress: DataFrame, root: str) -> str:
     return publish_together({"table": table, "progress": progress}, root)

@@ -60,24 +60,6 @@ class HashClassifier:
         return label, confidence
 
 
-class TransformersClassifier:
-    """Adapter for a pretrained sentiment pipeline; the model name must be given.
-
-    ``transformers`` is imported on the executor when the first batch arrives,
-    so the driver never needs it.  Untested here: the package is not installed.
-    """
-
-    def __init__(self, model: str, batch_size: int = 64):
-        from transformers import pipeline
-
-        self._pipe = pipeline("sentiment-analysis", model=model)
-        self._batch_size = batch_size
-
-    def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        out = self._pipe(list(texts), batch_size=self._batch_size, truncation=True)
-        return [(d["label"], float(d["score"])) for d in out]
-
-
 def _predict_partitions(factory: ClassifierFactory) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = None
@@ -148,26 +130,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def score_rows(rows: DataFrame, factory: ClassifierFactory | None = None, **kw) -> DataFrame:
-    """Each row with its name's score, one output row per input row with a non-null name."""
-    scores = name_scores(rows, factory, **kw).select("name", "score")
-    return rows.where(F.col("name").isNotNull()).join(scores, "name", "inner")
+    """Each row with its name's score, one output row per input row with a non-null name.
 
-
-def score_rows_fanout(rows: DataFrame, factory: ClassifierFactory | None = None, **kw) -> DataFrame:
-    """The original join multiplicity: a name held by k rows yields each row k times.
-
-    Rather than joining rows to rows, each row is repeated by its name's
-    multiplicity, so the k*k output of a frequent name is produced by the
-    tasks that already hold its rows instead of one skewed join task.
+    The scores are stored first: the join then shuffles both sides itself, which
+    lets adaptive execution split the rows of a frequent name.
     """
-    kept = rows.where(F.col("name").isNotNull())
-    k = kept.groupBy("name").agg(F.count(F.lit(1)).alias("_k"))
-    scores = name_scores(kept, factory, **kw).select("name", "score").join(k, "name")
-    joined = kept.join(scores, "name", "inner")
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))))
-            .drop("_copy", "_k"))
+    scores = materialize(name_scores(rows, factory, checkpoint=False, **kw).select("name", "score"))
+    return rows.where(F.col("name").isNotNull()).join(scores, "name", "inner")
 
 
-def order_by_score(scored: DataFrame) -> DataFrame:
+def by_score() -> list[Column]:
     """Score descending, ties by name, page and level ascending."""
-    return scored.orderBy(F.desc("score"), F.asc("name"), F.asc("page"), F.asc("level"))
+    return [F.desc("score"), F.asc("name"), F.asc("page"), F.asc("level")]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.operators import candidates as C
 from namehunt.operators import scoring as S
-from namehunt.schemas import CANDIDATE_CSV, SCORED_CANDIDATE
+from namehunt.schemas import CANDIDATE_CSV
 from namehunt.session import run_folder
-from namehunt.sources.files import publish, read_csv
+from namehunt.sources.files import publish, publish_report, read_csv
 from namehunt.sources.tables import read_table
 from namehunt.plans._reference_sql import KEPT_CANDIDATES, duck_hash, duck_int, duck_score
 from namehunt.plans.topic_jobs import OPEN_SYLLABLE_NAME_DUCK
@@ -28,29 +28,18 @@ def read_candidate_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CANDIDATE_CSV, header=False)
 
 
-def _publish_single_csv(df: DataFrame, root: str) -> str:
-    return publish(df, root, fmt="csv", options={"header": "true"}, single_file=True)
-
-
 # ---------------------------------------------------------------- jobs reading a CSV folder
 
 def score_candidates_job(spark: SparkSession, csv_path: str, out_root: str,
                          factory: S.ClassifierFactory | None = None) -> DataFrame:
-    """Read the candidate CSV, score each distinct name once, write one sorted CSV file.
-
-    Returns the written rows read back with their declared types, in file order.
-    """
+    """Read the candidate CSV, score each distinct name once, and publish the rows, highest score first."""
     kept = C.kept_candidates(read_candidate_csv(spark, csv_path))
-    scored = S.order_by_score(S.score_rows(kept, factory).select("name", "page", "level", "score"))
-    folder = _publish_single_csv(scored, out_root)
-    return read_csv(spark, folder, SCORED_CANDIDATE, header=True)
+    return publish_report(S.score_rows(kept, factory).select("name", "page", "level", "score"), out_root, S.by_score())
 
 
 def open_syllable_candidates_job(spark: SparkSession, csv_path: str, out_root: str) -> DataFrame:
-    """Read the candidate CSV and keep rows whose name has only open syllables; one CSV file out."""
-    rows = C.open_syllable_rows(read_candidate_csv(spark, csv_path))
-    folder = _publish_single_csv(rows, out_root)
-    return read_csv(spark, folder, CANDIDATE_CSV, header=True)
+    """Read the candidate CSV and publish the rows whose name has only open syllables."""
+    return publish_report(C.open_syllable_rows(read_candidate_csv(spark, csv_path)), out_root)
 
 
 # ---------------------------------------------------------------- jobs over the candidate rows
@@ -95,35 +84,17 @@ def name_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.name_scores(_raw(spark, base_dir))
 
 
-def batch_inference(spark: SparkSession, base_dir: str, factory: S.ClassifierFactory | None = None) -> DataFrame:
-    """Distinct candidate names scored through the batch path: one classifier per task, Arrow batches.
-
-    The default factory builds the stand-in classifier; pass a factory that
-    builds a :class:`TransformersClassifier` to use a pretrained model.
-    """
-    return S.name_scores(_raw(spark, base_dir), factory or S.HashClassifier)
-
-
-def score_candidates_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scored candidates with the original join multiplicity (k*k rows for a name held k times)."""
-    kept = C.kept_candidates(_raw(spark, base_dir))
-    scored = S.score_rows_fanout(kept).select("name", "page", "level", "score")
-    folder = _publish_single_csv(S.order_by_score(scored), run_folder(spark, "score_candidates_fanout"))
-    return read_csv(spark, folder, SCORED_CANDIDATE, header=True)
-
-
 def score_open_syllable_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored candidates restricted to open-syllable names: the report's third cohort."""
     kept = C.open_syllable_rows(C.kept_candidates(_raw(spark, base_dir)))
-    scored = S.order_by_score(S.score_rows(kept).select("name", "page", "level", "score"))
-    folder = _publish_single_csv(scored, run_folder(spark, "score_open_syllable_candidates"))
-    return read_csv(spark, folder, SCORED_CANDIDATE, header=True)
+    return publish_report(S.score_rows(kept).select("name", "page", "level", "score"),
+                          run_folder(spark, "score_open_syllable_candidates"), S.by_score())
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
 
 
-CANDIDATE_CSV_ROUNDTRIP_SQL = "SELECT page, level, NULLIF(name, '') AS name FROM candidate_csv"
+CANDIDATE_CSV_ROUNDTRIP_SQL = "SELECT page, level, name FROM candidate_csv"
 PARSE_CANDIDATE_CSV_SQL = (
     f"SELECT {duck_int('page')} AS page, {duck_int('level')} AS level, name,"
     f" ({duck_int('page')} IS NOT NULL AND {duck_int('level')} IS NOT NULL AND name IS NOT NULL) AS valid,"
@@ -147,9 +118,6 @@ NAME_SCORES_SQL = (
 SCORE_CANDIDATES_SQL = (
     f"WITH {KEPT_CANDIDATES} SELECT name, page, level, {duck_score()} AS score FROM kept"
     " ORDER BY score DESC, name, page, level")
-SCORE_CANDIDATES_FANOUT_SQL = (
-    f"WITH {KEPT_CANDIDATES}, s AS (SELECT name, {duck_score()} AS score FROM kept)"
-    " SELECT k.name, k.page, k.level, s.score FROM kept k JOIN s ON k.name = s.name ORDER BY s.score DESC")
 OPEN_SYLLABLE_CANDIDATES_SQL = (
     f"SELECT page, level, name FROM candidate_csv WHERE name IS NOT NULL AND {OPEN_SYLLABLE_NAME_DUCK}")
 SCORE_OPEN_SYLLABLE_CANDIDATES_SQL = (

@@ -21,15 +21,15 @@ def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rank_topic")
 
 
-def dated_records(records: DataFrame) -> DataFrame:
-    """Records with page, crawl date (first non-null entry's day) and non-null entry count.
+def dated_records(records: DataFrame, fields: list[str] | None = None,
+                  keep: tuple[str, ...] = ("partition", "offset", "timestamp", "value")) -> DataFrame:
+    """Records with page, ranking, crawl date (first non-null entry's day) and non-null entry count.
 
     Records with a null page or no such date are dropped.  Only the entries'
-    ``date`` field is decoded.
+    ``date`` and the given ``fields`` are decoded.
     """
-    decoded = decode_messages(records, ["date"], keep=["partition", "offset", "timestamp", "value"])
-    return (decoded.select("partition", "offset", "timestamp", "value", "page",
-                           first_entry_day(F.col("ranking")).alias("crawl_date"),
+    decoded = decode_messages(records, ["date", *(fields or [])], keep=list(keep))
+    return (decoded.select("*", first_entry_day(F.col("ranking")).alias("crawl_date"),
                            non_null_count(F.col("ranking")).alias("entries"))
             .where(F.col("page").isNotNull() & F.col("crawl_date").isNotNull()))
 
@@ -117,7 +117,7 @@ def merge_page_snapshots(records: DataFrame, root: str) -> DataFrame:
     ``copies`` counts every record merged for the key.
     """
     spark = records.sparkSession
-    fresh = M.unmerged(records, root)
+    fresh, progress = M.unmerged(records, root)
     dated = dated_records(fresh)
     latest = F.struct("timestamp", "partition", "offset", "entries")
     incoming = dated.groupBy("crawl_date", "page").agg(F.max(latest).alias("latest"),
@@ -126,7 +126,7 @@ def merge_page_snapshots(records: DataFrame, root: str) -> DataFrame:
     if old is not None:
         incoming = (old.unionByName(incoming).groupBy("crawl_date", "page")
                     .agg(F.max("latest").alias("latest"), F.sum("copies").alias("copies")))
-    folder = M.commit(incoming, M.new_progress(spark, root, fresh), root)
+    folder = M.commit(incoming, progress, root)
     return spark.read.schema(SNAPSHOT_TABLE).parquet(os.path.join(folder, "table"))
 
 
@@ -153,7 +153,7 @@ def merge_characters(records: DataFrame, root: str) -> DataFrame:
     by later timestamp, higher partition, higher offset and lower position.
     """
     spark = records.sparkSession
-    fresh = M.unmerged(records, root)
+    fresh, progress = M.unmerged(records, root)
     decoded = decode_messages(fresh, CHARACTER_FIELDS, keep=["partition", "offset", "timestamp"])
     rows = (E.explode_entries(decoded, CHARACTER_FIELDS, keep=["partition", "offset", "timestamp", "page"])
             .where(F.col("world_name").isNotNull() & F.col("character_name").isNotNull())
@@ -167,7 +167,7 @@ def merge_characters(records: DataFrame, root: str) -> DataFrame:
         incoming = (old.unionByName(incoming).groupBy("world_name", "character_name")
                     .agg(F.max("latest").alias("latest"), F.min("first_day").alias("first_day"),
                          F.sum("appearances").alias("appearances")))
-    folder = M.commit(incoming, M.new_progress(spark, root, fresh), root)
+    folder = M.commit(incoming, progress, root)
     return spark.read.schema(CHARACTER_TABLE).parquet(os.path.join(folder, "table"))
 
 

@@ -13,10 +13,11 @@ from namehunt.operators import reports as R
 from namehunt.operators import scoring as S
 from namehunt.schemas import CANDIDATE, SCORED_CANDIDATE
 from namehunt.session import run_folder
-from namehunt.sources.files import publish, read_csv
+from namehunt.sources.files import publish, publish_report, read_csv
 from namehunt.sources.tables import read_table
-from namehunt.sources.topic import TOPIC_DECODE_SQL, decode_messages, first_entry_day
+from namehunt.sources.topic import TOPIC_DECODE_SQL, decode_messages
 from namehunt.plans._reference_sql import duck_bin, duck_score
+from namehunt.plans.crawl_jobs import dated_records
 from namehunt.plans.topic_jobs import OPEN_SYLLABLE_NAME_DUCK, PROJECT_ENTRIES_SQL
 
 HIGH_LEVEL = 250
@@ -92,17 +93,10 @@ def approx_name_frequencies(spark: SparkSession, base_dir: str, support: float =
             .select("name", F.col("n").cast("double").alias("approx_entries")))
 
 
-def _dated_records(records: DataFrame, fields: list[str]) -> DataFrame:
-    """Decoded records with their crawl date; records with a null page or no date dropped."""
-    decoded = decode_messages(records, sorted(set(fields) | {"date"}), keep=["partition", "offset", "timestamp", "value"])
-    return (decoded.withColumn("crawl_date", first_entry_day(F.col("ranking")))
-            .where(F.col("page").isNotNull() & F.col("crawl_date").isNotNull()))
-
-
 def approx_distinct_names(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct names per crawl date (relative error ``rsd``)."""
-    dated = _dated_records(_topic(spark, base_dir), ["character_name"]).select("crawl_date", "ranking")
-    names = dated.select("crawl_date", F.explode("ranking.character_name").alias("name"))
+    names = E.explode_entries(dated_records(_topic(spark, base_dir), ["character_name"]), ["character_name"],
+                              keep=["crawl_date"]).withColumnRenamed("character_name", "name")
     return names.groupBy("crawl_date").agg(F.approx_count_distinct("name", rsd).cast("double").alias("approx_names"))
 
 
@@ -140,11 +134,10 @@ def topic_cohort_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scored_candidates(records: DataFrame, out_root: str, factory: S.ClassifierFactory | None = None) -> DataFrame:
-    """Candidates from the topic scored once per distinct name, written as one sorted CSV file."""
+    """Candidates from the topic scored once per distinct name, highest score first."""
     candidates = S.materialize(E.topic_candidates(records))
-    scored = S.order_by_score(S.score_rows(candidates, factory).select("name", "page", "level", "score"))
-    folder = publish(scored, out_root, fmt="csv", options={"header": "true"}, single_file=True)
-    return read_csv(records.sparkSession, folder, SCORED_CANDIDATE, header=True)
+    return publish_report(S.score_rows(candidates, factory).select("name", "page", "level", "score"), out_root,
+                          S.by_score())
 
 
 def topic_scored_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

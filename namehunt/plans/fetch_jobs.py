@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from namehunt.functions.names import has_length
 from namehunt.operators import entries as E
-from namehunt.schemas import message_schema
 from namehunt.session import run_folder
 from namehunt.sources.api import MissingPagesError, fetch_pages, page_requests
 from namehunt.sources.files import publish
 from namehunt.sources.tables import read_table
+from namehunt.sources.topic import decode_text, is_json_object
 
 log = logging.getLogger("namehunt")
 KEY = ["request_date", "page"]
@@ -24,19 +24,18 @@ def _fetches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ranking_list_length(body: Column) -> Column:
-    """Length of the body's ``ranking`` list; null unless the body is a JSON object holding a list.
-
-    Elements are read as raw JSON text, so any element type keeps the list
-    whole; only a non-list ``ranking`` or broken JSON makes it null.
-    """
-    parsed = F.from_json(body, "ranking array<string>", {"mode": "PERMISSIVE"})
-    starts = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
-    return F.when(starts & parsed["ranking"].isNotNull(), F.size(parsed["ranking"]))
+    """Length of the body's ``ranking`` list; null unless the body is one JSON object that holds a list."""
+    ranking = F.get_json_object(body, "$.ranking")
+    return F.when(is_json_object(body) & ranking.startswith("["), F.json_array_length(ranking))
 
 
 def with_usable(fetches: DataFrame) -> DataFrame:
-    """Add ``list_len``: the ranking list length of a 200 response holding one, else null."""
-    return fetches.withColumn("list_len", F.when(F.col("status") == 200, _ranking_list_length(F.col("body"))))
+    """Add ``list_len``: the ranking list length of a 200 response holding one, else null.
+
+    The one-element ``explode`` keeps later filters from parsing the body again.
+    """
+    length = F.when(F.col("status") == 200, _ranking_list_length(F.col("body")))
+    return fetches.select("*", F.explode(F.array(length)).alias("list_len"))
 
 
 def first_usable(fetches: DataFrame) -> DataFrame:
@@ -124,10 +123,11 @@ def collect(fetches: DataFrame, out_root: str, request_date: str | None = None,
     failed = spark.read.parquet(failed_dir)
     n_failed = failed.count()
     if n_failed:
-        sample = [f"{r.request_date}/{r.page}" for r in failed.orderBy(*KEY).limit(20).collect()]
-        log.warning("%d pages without a usable response, first: %s", n_failed, ", ".join(sample))
+        log.warning("%d pages without a usable response, listed in %s", n_failed, failed_dir)
         if fail_on_missing:
-            raise MissingPagesError(f"{n_failed} pages without a usable response, first: {', '.join(sample)}")
+            # Page numbers only, and no more of them than the crawler was asked for.
+            names = ", ".join(f"{r.request_date}/{r.page}" for r in failed.select(*KEY).orderBy(*KEY).toLocalIterator())
+            raise MissingPagesError(f"{n_failed} pages without a usable response: {names}")
     return spark.read.schema(messages.schema).parquet(folder)
 
 
@@ -147,11 +147,12 @@ def fetch_candidates(spark: SparkSession, base_dir: str, max_level: int = 61) ->
     """Candidates straight from the usable responses of the fetch log."""
     fields = ["character_level", "character_name"]
     usable = first_usable(_fetches(spark, base_dir))
-    decoded = usable.select(*KEY, F.from_json("body", message_schema(fields))["ranking"].alias("ranking"))
-    rows = E.explode_entries(decoded, fields, keep=KEY)
+    asked = ["request_date", "asked_page"]  # a body may hold a page number of its own
+    decoded = decode_text(usable.withColumnRenamed("page", "asked_page"), F.col("body"), fields, keep=asked)
+    rows = E.explode_entries(decoded, fields, keep=asked)
     return (rows.where((F.col("character_level") <= F.lit(max_level)) & has_length(F.col("character_name"), 2))
-            .select(*KEY, F.col("character_level").alias("level"), F.col("character_name").alias("name")))
-
+            .select("request_date", F.col("asked_page").alias("page"), F.col("character_level").alias("level"),
+                    F.col("character_name").alias("name")))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs

@@ -110,4 +110,4 @@ SCORE_EXTREMES_SQL = (
     " FROM p QUALIFY rank <= 11"
     " UNION ALL SELECT 'low', CAST(row_number() OVER (ORDER BY score, name) AS INTEGER), name, score FROM p"
     " QUALIFY row_number() OVER (ORDER BY score, name) <= 11")
-COHORT_CSV_ROUNDTRIP_SQL = "SELECT cohort, NULLIF(name, '') AS name, page, level, score FROM cohort_exports"
+COHORT_CSV_ROUNDTRIP_SQL = "SELECT cohort, name, page, level, score FROM cohort_exports"

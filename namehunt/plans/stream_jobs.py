@@ -1,6 +1,6 @@
 """Streaming jobs over the topic table, run until every available record is processed.
 
-The table's folder is read as a file stream restricted to the topic file;
+The table is read as a file stream;
 on a cluster the same jobs take :func:`read_topic_stream_kafka` instead.
 """
 
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.schemas import ENTRY_FIELD_NAMES
 from namehunt.session import run_folder
+from namehunt.sources.tables import table_path
 from namehunt.streaming import topic_stream as TS
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TS.read_topic_stream_files(spark, base_dir, "rank_topic.parquet")
+    return TS.read_topic_stream_table(spark, table_path(base_dir, "rank_topic"))
 
 
 def ingest_candidates_stream(spark: SparkSession, base_dir: str) -> DataFrame:

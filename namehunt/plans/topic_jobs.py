@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from namehunt.operators import entries as E
 from namehunt.schemas import CANDIDATE, ENTRY_FIELD_NAMES
@@ -40,15 +40,15 @@ def preview(candidates: DataFrame, n: int = 1) -> DataFrame:
 def ingest(records: DataFrame, out_root: str, max_level: int = 61, name_length: int = 2) -> DataFrame:
     """Flatten topic records into candidates, publish them as a headerless CSV folder.
 
-    Returns the published rows read back with the typed positional schema, and
-    logs the first row as the original job did.
+    Returns the published rows read back with the typed positional schema.  The
+    first row is found while they are written, and logged.
     """
-    candidates = E.topic_candidates(records, max_level, name_length)
+    seen = Observation("candidates")
+    candidates = E.topic_candidates(records, max_level, name_length).observe(
+        seen, F.min(F.struct("page", "level", "name")).alias("first"))
     folder = publish(candidates, out_root, fmt="csv", options={"header": "false"})
-    written = read_csv(records.sparkSession, folder, CANDIDATE)
-    first = preview(written).collect()
-    log.info("first candidate row: %s", first[0].asDict() if first else None)
-    return written
+    log.info("first candidate row: %s", seen.get["first"])
+    return read_csv(records.sparkSession, folder, CANDIDATE)
 
 
 def ingest_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,17 +30,6 @@ def entry_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([T.StructField(f, types[f], True) for f in ENTRY_FIELD_NAMES if f in wanted])
 
 
-def message_schema(fields: list[str] | None = None, corrupt_column: str | None = None) -> T.StructType:
-    """``{page int, ranking array<entry>}``, the body of one topic message."""
-    schema = T.StructType([
-        T.StructField("page", T.IntegerType(), True),
-        T.StructField("ranking", T.ArrayType(entry_schema(fields), True), True),
-    ])
-    if corrupt_column:
-        schema = schema.add(corrupt_column, T.StringType(), True)
-    return schema
-
-
 #: Records as a topic delivers them (the columns of Spark's Kafka source).
 TOPIC_RECORD = T.StructType([
     T.StructField("key", T.BinaryType(), True),

@@ -14,12 +14,13 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 #: CSV options that keep text exact: quotes doubled inside quoted values,
-#: no whitespace trimming, UTF-8.  Reading adds ``multiLine`` so quoted line
-#: breaks survive; this makes each file a single read task.
+#: no whitespace trimming, UTF-8, and rows ended by a line feed only.  Null is
+#: written as nothing and the empty text as "".  Reading adds ``multiLine`` so
+#: quoted line breaks survive; this makes each file a single read task.
 CSV_WRITE_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -27,8 +28,10 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
+#: A null is a value that is not there, so no text may stand for it; two NUL characters never occur.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "nullValue": "\0\0"}
 
 VERSION_LOG = "_versions"
 
@@ -36,10 +39,9 @@ VERSION_LOG = "_versions"
 def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder at a new ``path``.
 
-    ``single_file`` merges the partitions in their current order into one
-    file, so a globally sorted input stays sorted.
+    ``single_file`` gathers the rows in one file after they were computed in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
@@ -55,14 +57,19 @@ def new_version_id() -> str:
 
 
 def publish(df: DataFrame, root: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-            single_file: bool = False, partition_by: list[str] | None = None) -> str:
+            single_file: bool = False, partition_by: list[str] | None = None,
+            order_by: list[Column] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and log it; return its folder.
 
-    ``partition_by`` writes one subfolder per value of those columns.
+    ``partition_by`` writes one subfolder per value of those columns.  With
+    ``single_file`` the rows are computed in parallel and then written by one task,
+    in the order of ``order_by``.
     """
     version = new_version_id()
     folder = os.path.join(root, f"v={version}")
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     writer = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
@@ -75,6 +82,17 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", options: dict[str, s
     return folder
 
 
+def publish_report(df: DataFrame, root: str, order_by: list[Column] | None = None) -> DataFrame:
+    """Publish ``df`` as a table, and once more as one CSV file with header for people to open.
+
+    Returns the table, in the given order.  Only the CSV file is written by a single task.
+    """
+    table = df.sparkSession.read.schema(df.schema).parquet(publish(df, os.path.join(root, "table")))
+    publish(table, os.path.join(root, "csv"), fmt="csv", options={"header": "true"}, single_file=True,
+            order_by=order_by)
+    return table.orderBy(*order_by) if order_by else table
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest logged version of the table at ``root``, or None."""
     try:

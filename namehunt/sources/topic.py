@@ -1,37 +1,27 @@
 """Reading page messages from the topic and decoding them.
 
-A message is UTF-8 JSON ``{"page": int, "ranking": [entry, ...]}``.  Decoding
-is permissive: unknown fields are ignored, a value of the wrong type becomes
-null while the rest of the message is kept, and a value that is not JSON
-decodes to a null page and a null ranking.
+A message is UTF-8 JSON ``{"page": int, "ranking": [entry, ...]}``.  Unknown
+fields are ignored.  A value of the wrong JSON type becomes null while the rest
+of the message is kept, and a value that is not one JSON object decodes to a null
+page and a null ranking.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
-from namehunt.schemas import TOPIC_RECORD, message_schema
+from namehunt.schemas import TOPIC_RECORD, entry_schema
 
 CORRUPT = "_corrupt"
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """Topic records kept as a columnar table (one row per record, Kafka columns)."""
-    return spread_for_parsing(spark.read.schema(TOPIC_RECORD).parquet(path))
-
-
-def spread_for_parsing(records: DataFrame) -> DataFrame:
-    """Spread records over all cores when the scan yields fewer tasks than that.
-
-    Decoding JSON costs CPU per byte, but a scan is split by bytes and row
-    groups, so a small topic copy can land in one task.  Large inputs already
-    scan in many more tasks than cores and are left as they are, so no
-    shuffle is added at scale.
-    """
-    target = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < target:
-        return records.repartition(target)
-    return records
+    return spark.read.schema(TOPIC_RECORD).parquet(path)
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -56,44 +46,88 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_message(text: Column, fields: list[str] | None = None, with_corrupt: bool = False) -> Column:
-    """``from_json`` with the fixed message schema.
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)
+
+
+def _parsed_entry(fields: list[str] | None) -> T.StructType:
+    """The entry as the parser reads it: text fields keep their JSON type, which a string column would hide."""
+    return T.StructType([T.StructField(f.name, T.VariantType() if _is_text(f) else f.dataType)
+                         for f in entry_schema(fields)])
+
+
+def text_value(value: Column) -> Column:
+    """The text of a JSON string; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _is_other_than_text(value: Column) -> Column:
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object with nothing after it."""
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & one_value, F.lit(False))
 
-    ``fields`` prunes the entry struct to the fields a job needs, which saves
-    building values the job would drop.  ``with_corrupt`` adds a ``_corrupt``
-    field holding the raw text of any message that did not fully match.
+
+def _entry_by_entry(text: Column, entry: T.StructType) -> Column:
+    """The ranking list of a message that does not match the schema, with null for what is not an entry."""
+    def read(element: Column) -> Column:
+        values = [F.try_variant_get(element, f"$.{f.name}", "variant") for f in entry]
+        typed = [v if isinstance(f.dataType, T.VariantType) else
+                 F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", f.dataType.simpleString()))
+                 for v, f in zip(values, entry)]
+        return F.when(F.schema_of_variant(element).startswith("OBJECT"),
+                      F.struct(*(v.alias(f.name) for v, f in zip(typed, entry))))
+
+    return F.transform(F.try_variant_get(F.try_parse_json(text), "$.ranking", "array<variant>"), read)
+
+
+def decode_text(rows: DataFrame, text: Column, fields: list[str] | None = None, keep: list[str] | None = None,
+                with_corrupt: bool = False) -> DataFrame:
+    """``rows`` with the JSON in ``text`` decoded into ``page`` and ``ranking``.
+
+    ``fields`` prunes the entries to what a job needs.  Their text fields are
+    variants; :func:`namehunt.operators.entries.explode_entries` and
+    :func:`text_value` turn them into text.  ``keep`` lists columns to carry along.
+
+    With ``with_corrupt`` the columns ``is_object`` (the text is one JSON object)
+    and ``corrupt`` (some value has the wrong JSON type) are added.
+
+    Each text is parsed once.  Messages that the parser flags are looked at again,
+    entry by entry.  The one-element ``explode`` keeps later filters from copying
+    the parser.
     """
-    schema = message_schema(fields, CORRUPT if with_corrupt else None)
-    options = {"mode": "PERMISSIVE"}
+    keep = rows.columns if keep is None else keep
+    entry = _parsed_entry(fields)
+    schema = T.StructType([T.StructField("page", T.IntegerType()), T.StructField("ranking", T.ArrayType(entry)),
+                           T.StructField(CORRUPT, T.StringType())])
+    parsed = rows.select(*keep, text.alias("_t")).select(
+        "*", F.from_json("_t", schema, {"columnNameOfCorruptRecord": CORRUPT}).alias("_p"),
+        is_json_object(F.col("_t")).alias("_o"))
+    flagged = F.col(f"_p.{CORRUPT}").isNotNull()
+    ranking = F.when(flagged, _entry_by_entry(F.col("_t"), entry)).otherwise(F.col("_p.ranking"))
+    message = {"page": F.when(F.col("_o"), F.col("_p.page")), "ranking": F.when(F.col("_o"), ranking)}
     if with_corrupt:
-        options["columnNameOfCorruptRecord"] = CORRUPT
-    return F.from_json(text, schema, options)
+        message |= {"is_object": F.col("_o"), "flagged": flagged}
+    once = parsed.select(*keep, F.explode(F.array(F.struct(*(c.alias(n) for n, c in message.items())))).alias("_m"))
+    columns = [*keep, "_m.page", "_m.ranking"]
+    if with_corrupt:
+        texts = [f.name for f in entry if isinstance(f.dataType, T.VariantType)]
+        other = F.exists("_m.ranking", lambda e: reduce(or_, (_is_other_than_text(e[n]) for n in texts), F.lit(False)))
+        columns += ["_m.is_object", (F.col("_m.flagged") | F.coalesce(other, F.lit(False))).alias("corrupt")]
+    return once.select(*columns)
 
 
 def decode_messages(records: DataFrame, fields: list[str] | None = None,
                     with_corrupt: bool = False, keep: list[str] | None = None) -> DataFrame:
-    """Records with their message decoded into ``page`` and ``ranking``.
-
-    A message that is not a complete JSON object gets a null page and a null
-    ranking, even where the parser salvaged fields read before the damage.
-    The parser flags such messages, so the second look at the text
-    (``json_object_keys``) runs on flagged records only.
+    """Topic records with their message decoded, see :func:`decode_text`.
 
-    ``keep`` lists record columns to carry along (default: partition, offset,
-    timestamp).  With ``with_corrupt`` the columns ``corrupt`` (the message
-    did not fully match the schema) and ``is_object`` are added.
+    ``keep`` defaults to partition, offset and timestamp.
     """
     keep = ["partition", "offset", "timestamp"] if keep is None else keep
-    text = message_text(F.col("value"))
-    parsed = records.select(*keep, text.alias("_t"), parse_message(text, fields, True).alias("_m"))
-    corrupt = F.col(f"_m.{CORRUPT}").isNotNull()
-    is_object = F.col("_t").isNotNull() & F.when(~corrupt, F.lit(True)).otherwise(is_json_object(F.col("_t")))
-    flagged = parsed.select(*keep, "_m", corrupt.alias("corrupt"), is_object.alias("is_object"))
-    cols = [*keep, F.when(F.col("is_object"), F.col("_m.page")).alias("page"),
-            F.when(F.col("is_object"), F.col("_m.ranking")).alias("ranking")]
-    if with_corrupt:
-        cols += ["corrupt", "is_object"]
-    return flagged.select(*cols)
+    return decode_text(records, message_text(F.col("value")), fields, keep, with_corrupt)
 
 
 def non_null_count(ranking: Column) -> Column:
@@ -104,12 +138,7 @@ def non_null_count(ranking: Column) -> Column:
 def first_entry_day(ranking: Column) -> Column:
     """First 10 characters of the date of the first non-null entry (the crawl date)."""
     first = F.try_element_at(F.filter(ranking, lambda e: e.isNotNull()), F.lit(1))
-    return F.substring(first["date"], 1, 10)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is a syntactically valid JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    return F.substring(text_value(first["date"]), 1, 10)
 
 
 def encode_message(page: Column, ranking: Column) -> Column:

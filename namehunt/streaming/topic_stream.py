@@ -22,6 +22,14 @@ def read_topic_stream_files(spark: SparkSession, folder: str, glob: str = "*.par
     return reader.parquet(folder)
 
 
+def read_topic_stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """Topic records of the table at ``path``, which is one Parquet file or a folder of them.
+
+    A stream takes a single file only through a pattern, so the last letter becomes one.
+    """
+    return spark.readStream.schema(TOPIC_RECORD).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def read_topic_stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                             max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Topic records from Kafka, starting at the earliest offset on the first run."""
