@@ -3,8 +3,9 @@
 Two sets that are similar enough must share one of their first few n-grams, if
 all sets are put in the same order.  Rare n-grams come first in that order, so
 few sets meet by chance.  Sets that meet are compared by length, by the place
-where they meet, and by the least distance that short parity sums of them allow.
-Only what passes these filters is verified, once for each pair, on the full sets.
+where they meet, and by the least distance that the sizes of their parts allow:
+first by whether these are odd or even, then by the sizes themselves.  Only what
+passes these filters is verified, once for each pair, on the full sets.
 
 Equal sets are one node of the join.  Where many similar sets meet, each is first
 compared with a leader, the one with most copies.  Two sets that are both linked
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType
 
 from namehunt.llm.components import connected_components
 from namehunt.llm.inputs import read_documents, small_side, whole_text, written
@@ -29,9 +31,12 @@ from namehunt.session import ship_package
 #: Frequencies are counted for so many hashed groups of n-grams.  The order they give need not be
 #: exact, only the same for all sets.
 FREQUENCY_BITS = 17
+#: A set's n-grams are counted in so many parts, as many as the parity sums have bits.
 PARITY_WORDS = 4
+PARTS = 64 * PARITY_WORDS
 
-SET_SCHEMA = "doc_id long, size long, low long, high long, parity array<long>, prefix array<long>"
+SET_SCHEMA = ("doc_id long, size long, low long, high long, part_sizes binary, parity array<long>, "
+              "prefix array<long>")
 
 
 @dataclass(frozen=True)
@@ -79,12 +84,12 @@ def describe_sets(docs: DataFrame, like: Similarity) -> DataFrame:
             rows = []
             for grams in shingle_sets(batch["text"], like.words):
                 order = np.argsort(frequencies.value[grams >> np.uint64(64 - FREQUENCY_BITS)], kind="stable")
-                bits = np.bincount(grams & np.uint64(64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+                sizes = np.bincount(grams & np.uint64(PARTS - 1), minlength=PARTS).astype(np.uint8)
                 rows.append((len(grams), _as_long(grams.sum(keepdims=True))[0],
                              _as_long((grams * (grams >> np.uint64(32) | np.uint64(1))).sum(keepdims=True))[0],
-                             np.packbits(bits.astype(bool)).view(np.int64),
+                             sizes.tobytes(), np.packbits(sizes & 1).view(np.int64),
                              _as_long(grams[order[:like.prefix(len(grams)) if len(grams) else 0]])))
-            described = pd.DataFrame(rows, columns=["size", "low", "high", "parity", "prefix"])
+            described = pd.DataFrame(rows, columns=["size", "low", "high", "part_sizes", "parity", "prefix"])
             described.insert(0, "doc_id", batch["doc_id"].array)
             yield described
 
@@ -97,9 +102,23 @@ def parity_distance(a: str, b: str) -> Column:
     return sum(differing[1:], differing[0])
 
 
+@F.pandas_udf(LongType())
+def part_distance(a: pd.Series, b: pd.Series) -> pd.Series:
+    """At most the number of n-grams that are in one of the two sets only, from the sizes of their parts.
+
+    Sizes are kept modulo 256, so the shorter way round counts.
+    """
+    a, b = (np.frombuffer(b"".join(sizes), np.uint8).reshape(-1, PARTS) for sizes in (a, b))
+    return pd.Series(np.minimum(a - b, b - a).sum(1, dtype=np.int64))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """The pairs ``a``-``b`` of sets that are similar, measured on all their n-grams."""
-    pairs = written(pairs.distinct(), "pairs")
+    parts = lambda name: sets.select(F.col("row").alias(name), F.col("size").alias(f"{name}_size"),
+                                     F.col("part_sizes").alias(f"{name}_parts"))
+    pairs = pairs.distinct().join(parts("a"), "a").join(parts("b"), "b").where(
+        like.fits(F.col("a_size") + F.col("b_size"), part_distance("a_parts", "b_parts")))
+    pairs = written(pairs.select("a", "b"), "pairs")
     involved = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct().join(sets, "row")
     involved = small_side(written(involved.select("row", "doc_id", "low"), "involved")).alias("s")
 
