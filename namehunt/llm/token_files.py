@@ -101,14 +101,23 @@ class KnownPieces(dict):
         self.tokenizer.model = model
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.newline, = self.ids_of("\n")
+        self.ends = {end: self.ids_of(end).tobytes() for end in ".,"}
 
     def ids_of(self, text: str) -> np.ndarray:
         encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, "<u4")
 
     def learn(self, pieces: Iterable[str]) -> None:
-        lines = []
+        # A comma or full stop after a letter is a token of its own, so such a piece follows from the word before it.
+        ended, new = [], set()
         for piece in pieces:
+            if piece[-1] in self.ends and piece[-2:-1].isalpha():
+                ended.append(piece)
+                piece = piece[:-1]
+            if piece not in self:
+                new.add(piece)
+        lines = []
+        for piece in new:
             if self.ONE_LINE.fullmatch(piece):
                 lines.append(piece)
             else:
@@ -118,6 +127,8 @@ class KnownPieces(dict):
         for piece, end in zip(lines, [*np.flatnonzero(ids == self.newline).tolist(), len(ids)]):
             self[piece] = packed[4 * start:4 * end]
             start = end + 1
+        for piece in ended:
+            self[piece] = self[piece[:-1]] + self.ends[piece[-1]]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text.  Texts in which an added token may stand are encoded whole."""

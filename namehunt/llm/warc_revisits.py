@@ -85,8 +85,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     when = F.unix_micros("captured_at")
     captures = records.where(full | revisit).select(
         "record_id", canonical_url("url").alias("address"), when.alias("time"), revisit.alias("is_revisit"), "headers")
-    ordered = captures.repartitionByRange("address", "time").withColumn("part", F.spark_partition_id())
-    ordered = written(ordered, "captures")
+    # Stored first, as cutting them into equal parts reads them twice.
+    ordered = written(captures, "captures").repartitionByRange("address", "time").withColumn("part", F.spark_partition_id())
+    ordered = written(ordered, "ordered-captures")
 
     response = F.when(~F.col("is_revisit") & F.col("time").isNotNull() & F.col("address").isNotNull(),
                       F.struct("time", "record_id", "headers"))
