@@ -55,6 +55,13 @@ class Similarity:
         return distance * (100 + self.percent) <= sizes * (100 - self.percent)
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The batches in small pieces, because the sets of long texts take much more room than the texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def _as_long(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -63,7 +70,7 @@ def gram_frequencies(docs: DataFrame, like: Similarity) -> np.ndarray:
     """How often the n-grams of each hashed group occur in all documents."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             grams = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], like.words)])
             counts += np.bincount(grams >> np.uint64(64 - FREQUENCY_BITS), minlength=len(counts))
         group = np.flatnonzero(counts)
@@ -80,7 +87,7 @@ def describe_sets(docs: DataFrame, like: Similarity) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs, like))
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for grams in shingle_sets(batch["text"], like.words):
                 order = np.argsort(frequencies.value[grams >> np.uint64(64 - FREQUENCY_BITS)], kind="stable")
@@ -123,7 +130,7 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
     involved = small_side(written(involved.select("row", "doc_id", "low"), "involved")).alias("s")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             grams = list(shingle_sets(batch["text"], like.words))
             # Where an id is repeated, only the text that was described has this hash.
             own = [len(g) > 0 and _as_long(g.sum(keepdims=True))[0] == low for g, low in zip(grams, batch["low"])]
