@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.operators import candidates as C
-from namehunt.operators import entries as E
 from namehunt.operators import reports as R
 from namehunt.operators import scoring as S
 from namehunt.plans import entry_reports, fetch_jobs, topic_jobs

@@ -69,7 +69,6 @@ def merge_name_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_scores(read_table(spark, base_dir, "candidate_csv"), read_table(spark, base_dir, "cohort_exports"),
                         run_folder(spark, "name_scores"))
 
-__all__ = ["exported_scores", "merge_name_scores", "merge_scores", "unscored", "unscored_names", "os"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs

@@ -10,7 +10,6 @@ again.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -76,14 +75,6 @@ def is_retryable(status: int | None) -> bool:
     return status is None or status in RETRY_STATUSES or 500 <= status <= 599
 
 
-def has_ranking_list(body: str | None) -> bool:
-    try:
-        doc = json.loads(body) if body is not None else None
-    except ValueError:
-        return False
-    return isinstance(doc, dict) and isinstance(doc.get("ranking"), list)
-
-
 def fetch_with_retries(client: Client, url: str, max_attempts: int, backoff: float,
                        sleep: Callable[[float], None] = time.sleep) -> list[tuple[int, float, int | None, str | None]]:
     """Attempts for one page: ``(attempt, epoch_seconds, status, body)``.

@@ -79,3 +79,17 @@ def test_collect_fails_naming_pages(spark, scratch):
     df = spark.createDataFrame(rows, API_FETCH)
     with pytest.raises(Exception, match="d/7"):
         FJ.collect(df, scratch + "/out", fail_on_missing=True)
+
+
+def test_bodies_with_trailing_text_are_not_usable(spark):
+    rows = [(1, "d", 7, 1, "u", None, 200, OK_BODY + "}"), (2, "d", 8, 1, "u", None, 200, OK_BODY + OK_BODY)]
+    df = spark.createDataFrame(rows, API_FETCH)
+    assert FJ.page_messages(df).count() == 0
+    assert sorted(r.page for r in FJ.pending(df).collect()) == [7, 8]
+
+
+def test_every_failed_page_is_named(spark, scratch):
+    df = spark.createDataFrame([(i, "d", i, 1, "u", None, 503, "") for i in range(30)], API_FETCH)
+    with pytest.raises(Exception) as failure:
+        FJ.collect(df, scratch + "/out", fail_on_missing=True)
+    assert all(f"d/{i}" in str(failure.value) for i in range(30))

@@ -1,12 +1,14 @@
 """Decoding hand-made topic records, damaged ones included."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from namehunt.operators import entries as E
-from namehunt.plans.topic_jobs import classify_messages, roundtrip
+from namehunt.plans.topic_jobs import classify_messages, roundtrip, validate
 from namehunt.schemas import TOPIC_RECORD
+from namehunt.sources.files import current_version
 from namehunt.sources.topic import decode_messages
 
 
@@ -35,8 +37,13 @@ NO_PAGE = json.dumps({"ranking": [entry("파하", 20)]})
 TRUNCATED = VALID.encode("utf-8")[:-40]
 CUT_MID_CHARACTER = RAW_UTF8.encode("utf-8")[:RAW_UTF8.encode("utf-8").index("다".encode()) + 1]
 
+NOT_AN_ENTRY = json.dumps({"page": 12, "ranking": [entry("거너", 10), 5, entry("더러", 11)]})
+NUMBER_FOR_TEXT = json.dumps({"page": 13, "ranking": [entry(12, 10)]})
+TRAILING = VALID + " junk"
+TWO_OBJECTS = VALID + VALID
+
 RECORDS = [VALID, RAW_UTF8, MISTYPED_LEVEL, PAGE_TEXT, NULL_ELEMENT, EMPTY, NO_RANKING, NO_PAGE,
-           TRUNCATED, CUT_MID_CHARACTER, None, "[1, 2]"]
+           TRUNCATED, CUT_MID_CHARACTER, None, "[1, 2]", NOT_AN_ENTRY, NUMBER_FOR_TEXT, TRAILING, TWO_OBJECTS, "", "  "]
 
 
 def topic(spark):
@@ -46,13 +53,14 @@ def topic(spark):
 def test_project_entries(spark):
     got = sorted((tuple(r) for r in E.project_entries(topic(spark)).collect()), key=str)
     assert got == sorted([(5, 60, "가나"), (5, 70, "ab"), (6, 61, "다라"), (7, None, "마바"), (7, 50, "사아"),
-                          (9, 30, "카타"), (None, 40, "자차"), (None, 20, "파하")], key=str)
+                          (9, 30, "카타"), (None, 40, "자차"), (None, 20, "파하"), (12, 10, "거너"), (12, 11, "더러"),
+                          (13, 10, None)], key=str)
 
 
 def test_candidates(spark):
     got = sorted((tuple(r) for r in E.topic_candidates(topic(spark)).collect()), key=str)
     assert got == sorted([(5, 60, "가나"), (6, 61, "다라"), (7, 50, "사아"), (9, 30, "카타"),
-                          (None, 40, "자차"), (None, 20, "파하")], key=str)
+                          (None, 40, "자차"), (None, 20, "파하"), (12, 10, "거너"), (12, 11, "더러")], key=str)
 
 
 def test_truncated_records_have_no_page(spark):
@@ -67,7 +75,17 @@ def test_classify(spark):
     assert got == {0: ("ok", 5, 2), 1: ("ok", 6, 1), 2: ("mistyped", 7, 2), 3: ("mistyped", None, 1),
                    4: ("ok", 9, 1), 5: ("no_entries", 10, 0), 6: ("no_entries", 11, 0), 7: ("no_page", None, 1),
                    8: ("not_json", None, None), 9: ("not_json", None, None), 10: ("null_value", None, None),
-                   11: ("not_json", None, None)}
+                   11: ("not_json", None, None), 12: ("mistyped", 12, 2), 13: ("mistyped", 13, 1),
+                   14: ("not_json", None, None), 15: ("not_json", None, None), 16: ("not_json", None, None),
+                   17: ("not_json", None, None)}
+
+
+def test_damaged_records_are_quarantined(spark, scratch):
+    statuses = validate(topic(spark), scratch)
+    bad = {r.offset for r in statuses.collect() if r.status != "ok"}
+    kept = spark.read.parquet(current_version(spark, os.path.join(scratch, "quarantine"))).collect()
+    raw = {i: None if v is None else v if isinstance(v, bytes) else v.encode() for i, v in enumerate(RECORDS)}
+    assert {r.offset: None if r.value is None else bytes(r.value) for r in kept} == {i: raw[i] for i in bad}
 
 
 def test_roundtrip_equals_flatten(spark):

@@ -7,7 +7,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from namehunt.plans import candidate_jobs, crawl_jobs, entry_reports, fetch_jobs, report_jobs, score_table, topic_jobs
+from namehunt.plans import (
+    candidate_jobs, character_jobs, crawl_jobs, entry_reports, fetch_jobs, report_jobs, score_table, topic_jobs,
+)
 
 TABLES = ["rank_topic", "api_fetches", "candidate_csv", "cohort_exports"]
 
@@ -33,6 +35,10 @@ CASES = [
     (crawl_jobs.upsert_page_snapshots, crawl_jobs.UPSERT_PAGE_SNAPSHOTS_SQL),
     (crawl_jobs.upsert_characters, crawl_jobs.UPSERT_CHARACTERS_SQL),
     (crawl_jobs.level_changes, crawl_jobs.LEVEL_CHANGES_SQL),
+    (character_jobs.daily_rankings, character_jobs.DAILY_RANKINGS_SQL),
+    (character_jobs.release_watch, character_jobs.RELEASE_WATCH_SQL),
+    (character_jobs.preferred_candidates, character_jobs.PREFERRED_CANDIDATES_SQL),
+    (character_jobs.name_preference, character_jobs.NAME_PREFERENCE_SQL),
     (entry_reports.top_repeated_names, entry_reports.TOP_REPEATED_NAMES_SQL),
     (entry_reports.approx_name_frequencies, entry_reports.APPROX_NAME_FREQUENCIES_SQL),
     (entry_reports.name_script_counts, entry_reports.NAME_SCRIPT_COUNTS_SQL),
@@ -53,8 +59,6 @@ CASES = [
     (candidate_jobs.fanout_row_count, candidate_jobs.FANOUT_ROW_COUNT_SQL),
     (candidate_jobs.final_consonant_index, candidate_jobs.FINAL_CONSONANT_INDEX_SQL),
     (candidate_jobs.name_scores, candidate_jobs.NAME_SCORES_SQL),
-    (candidate_jobs.batch_inference, candidate_jobs.NAME_SCORES_SQL),
-    (candidate_jobs.score_candidates_fanout, candidate_jobs.SCORE_CANDIDATES_FANOUT_SQL),
     (candidate_jobs.score_open_syllable_candidates, candidate_jobs.SCORE_OPEN_SYLLABLE_CANDIDATES_SQL),
     (score_table.unscored_names, score_table.UNSCORED_NAMES_SQL),
     (score_table.merge_name_scores, score_table.MERGE_NAME_SCORES_SQL),

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from namehunt.operators import candidates as C
 from namehunt.operators import entries as E
 from namehunt.operators import scoring as S
+from namehunt.plans import crawl_jobs, entry_reports, topic_jobs
 from namehunt.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
@@ -22,6 +25,12 @@ def test_ingest_parses_once_without_python(spark, data_dir):
     assert "ReadSchema: struct<value:binary>" in p
 
 
+@pytest.mark.parametrize("job", [crawl_jobs.crawl_coverage, crawl_jobs.duplicate_messages, topic_jobs.short_pages,
+                                 topic_jobs.rank_position_check, entry_reports.approx_distinct_names])
+def test_audits_parse_each_message_once(spark, data_dir, job):
+    assert plan(job(spark, os.path.join(data_dir, "sf0.01"))).count("from_json(") == 1
+
+
 def test_open_syllable_filter_is_native(spark, data_dir):
     raw = read_table(spark, os.path.join(data_dir, "sf0.01"), "candidate_csv")
     p = plan(C.open_syllable_rows(raw))

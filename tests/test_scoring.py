@@ -70,17 +70,25 @@ def test_one_row_per_input_row(spark):
     assert len({r.score for r in out if r.name == "가나"}) == 1
 
 
-def test_fanout_matches_self_join(spark):
-    df = rows(spark)
-    fan = S.score_rows_fanout(df).select("name", "page", "level", "score")
-    kept = df.where(F.col("name").isNotNull())
-    scores = S.name_scores(kept).select("name", "score")
-    brute = kept.join(kept.select("name").join(scores, "name"), "name").select("name", "page", "level", "score")
-    assert sorted(map(tuple, fan.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
-    assert fan.count() == 3 * 3 + 1 + 1
-
-
-def test_order_by_score(spark):
-    out = S.order_by_score(S.score_rows(rows(spark))).collect()
+def test_scores_in_order(spark):
+    out = S.score_rows(rows(spark)).orderBy(*S.by_score()).collect()
     keys = [(-r.score, r.name, r.page, r.level) for r in out]
     assert keys == sorted(keys)
+
+
+def test_rows_of_a_frequent_name_are_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        name = F.when(F.col("id") % 5 > 0, "가나").otherwise(F.concat(F.lit("n"), F.col("id") % 1000))
+        scored = S.score_rows(spark.range(0, 100_000, 1, 8).select("id", name.alias("name")))
+        assert len(scored.collect()) == 100_000
+        assert "skew=true" in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

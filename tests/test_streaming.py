@@ -2,8 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from namehunt.operators import entries as E
 from namehunt.plans import crawl_jobs as C
+from namehunt.plans import stream_jobs, topic_jobs
 from namehunt.plans.topic_jobs import classify_messages
 from namehunt.sources.tables import read_table
 from namehunt.streaming import topic_stream as TS
@@ -63,7 +67,21 @@ def test_crawl_progress_restart(spark, data_dir, scratch):
     for part in parts:
         _copy_into(part, inbox)
         TS.stream_crawl_progress(TS.read_topic_stream_files(spark, inbox), sink, ckpt)
-    got = sorted(map(tuple, TS.crawl_progress(spark, sink).collect()))
-    batch = C.dated_records(topic).groupBy("crawl_date").agg({"*": "count"})
-    want_records = {r[0]: r[1] for r in batch.collect()}
-    assert {g[0]: g[1] for g in got} == want_records
+    want = C.dated_records(topic).groupBy("crawl_date").agg(
+        F.count("*"), F.countDistinct("page"), F.sum("entries").cast("bigint"))
+    assert sorted(map(tuple, TS.crawl_progress(spark, sink).collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stream_jobs_equal_batch_jobs(spark, data_dir, scratch, as_folder):
+    folder = os.path.join(data_dir, "sf0.001")
+    batch = {job.__name__: sorted(map(tuple, job(spark, folder).collect()), key=str) for job in (
+        topic_jobs.ingest_candidates, topic_jobs.flatten_entries, topic_jobs.validate_messages, C.crawl_coverage)}
+    if as_folder:
+        read_table(spark, folder, "rank_topic").repartition(3).write.parquet(os.path.join(scratch, "rank_topic.parquet"))
+        folder = scratch
+    stream = lambda job: sorted((tuple(r) for r in job(spark, folder).collect()), key=str)
+    assert stream(stream_jobs.ingest_candidates_stream) == batch["ingest_candidates"]
+    assert stream(stream_jobs.stream_flatten_entries) == batch["flatten_entries"]
+    assert stream(stream_jobs.stream_validate_messages) == batch["validate_messages"]
+    assert stream(stream_jobs.stream_crawl_progress) == sorted((r[:4] for r in batch["crawl_coverage"]), key=str)
