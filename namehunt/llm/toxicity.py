@@ -98,24 +98,21 @@ def _distinct_words(texts: Iterable[str]) -> tuple[np.ndarray, ...]:
 
     Words count as the same when the hashes of their n-grams add up to the same number.
     """
-    keys, hashes, owners, words, firsts = [], [], [], [], [np.zeros(1, np.int64)]
+    numbers, hashes, owners, words, firsts = {}, [], [], [], [np.zeros(1, np.int64)]
     for codes, own, first in word_grams(texts):
         sums = np.bincount(own, (codes * np.uint32(0x85EBCA6B)).astype(np.float64), first[-1])
-        key, example, same = np.unique(sums, return_index=True, return_inverse=True)
-        nth = np.full(first[-1], -1)
-        nth[example] = np.arange(len(key)) + sum(map(len, keys))
-        kept = nth[own] >= 0
+        keys, example, same = np.unique(sums, return_index=True, return_inverse=True)
+        known = len(numbers)
+        number = np.array([numbers.setdefault(key, len(numbers)) for key in keys.tolist()], np.int32)
+        new = np.full(first[-1], -1, np.int32)
+        new[example[number >= known]] = number[number >= known]
+        kept = new[own] >= 0
         hashes.append(codes[kept])
-        owners.append(nth[own[kept]])
-        words.append(same + sum(map(len, keys)))
+        owners.append(new[own[kept]])
+        words.append(number[same])
         firsts.append(first[1:] + firsts[-1][-1])
-        keys.append(key)
-    _, example, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-    kept = example[same[owners]] == owners
-    owners = same[owners[kept]]
-    return hashes[kept], owners, np.bincount(owners, minlength=len(example)), same[np.concatenate(words)], \
-        np.concatenate(firsts)
+    hashes, owners, words, firsts = map(np.concatenate, (hashes, owners, words, firsts))
+    return hashes, owners, np.bincount(owners, minlength=len(numbers)), words, firsts
 
 
 def train(texts: list[str], toxic: np.ndarray, steps: int = 50, seed: int = 7) -> tuple[np.ndarray, float]:
@@ -137,7 +134,7 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 50, seed: int = 7) -
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     for step in range(1, steps + 1):
         towards = weights[:, 1] - weights[:, 0]
-        scores = _score_words(vectors @ towards, hashes, owners, size)[words]
+        scores = _score_words(vectors @ towards.astype(np.float32), hashes, owners, size)[words]
         slope = np.zeros(len(words) + 1)
         if step <= steps // 4:
             begin, end = first[:-1], first[1:]
