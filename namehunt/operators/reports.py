@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from namehunt.functions.hashing import sample_order_key
 from namehunt.functions.scores import is_usable_score, score_bin, score_range_label
+from namehunt.operators.scoring import materialize
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -97,3 +98,36 @@ def score_extremes(df: DataFrame, k: int = 11) -> DataFrame:
     order = F.when(F.col("side") == "high", -F.col("score")).otherwise(F.col("score"))
     rank = F.row_number().over(Window.partitionBy("side").orderBy(order, F.asc("name")))
     return both.select("side", rank.cast("int").alias("rank"), "name", "score")
+
+
+def compare_cohorts(exports: DataFrame, blocks: int = 1000) -> DataFrame:
+    """For each two cohorts, how often a score of the first beats one of the second, and their largest gap.
+
+    Equal (cohort, name, score) rows count once.  Scores are counted by value, and
+    running counts are worked out in blocks of values, so no task sorts all scores.
+    """
+    score = F.col("score") + F.lit(0.0)  # -0.0 becomes 0.0
+    usable = exports.where("cohort IS NOT NULL AND name IS NOT NULL AND NOT isnan(score) AND score BETWEEN -1 AND 1")
+    counts = materialize(usable.select("cohort", "name", score.alias("score")).distinct().groupBy("cohort", "score").agg(
+        F.count("*").alias("n")).withColumn("block", F.floor((F.col("score") + 1) * blocks)))
+    totals = counts.groupBy("cohort").agg(F.sum("n").alias("total"))
+    pairs = totals.select(F.col("cohort").alias("cohort_a"), F.col("total").alias("scores_a")).join(
+        totals.select(F.col("cohort").alias("cohort_b"), F.col("total").alias("scores_b")),
+        F.col("cohort_a") < F.col("cohort_b"))
+    # Every score of either cohort, with how many of both are at or below it.
+    own = lambda side: F.when(F.col("cohort") == F.col(side), F.col("n")).otherwise(0)
+    either = pairs.select("*", F.explode(F.array("cohort_a", "cohort_b")).alias("cohort"))
+    both = counts.join(either, "cohort").groupBy(
+        "cohort_a", "cohort_b", "scores_a", "scores_b", "block", "score").agg(
+        F.sum(own("cohort_a")).alias("a"), F.sum(own("cohort_b")).alias("b"))
+    pair = ["cohort_a", "cohort_b"]
+    before = Window.partitionBy(*pair).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = both.groupBy(*pair, "block").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).select(
+        *pair, "block", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in "ab"))
+    inside = Window.partitionBy(*pair, "block").orderBy("score")
+    below = both.join(earlier, [*pair, "block"]).select(
+        *pair, "scores_a", "scores_b", "a", "b",
+        *((F.col(f"{c}_before") + F.sum(c).over(inside)).alias(f"{c}_below") for c in "ab"))
+    wins = F.sum(F.col("a") * (F.col("b_below") - F.col("b") / 2)) / (F.col("scores_a") * F.col("scores_b"))
+    gap = F.max(F.abs(F.col("a_below") / F.col("scores_a") - F.col("b_below") / F.col("scores_b")))
+    return below.groupBy(*pair, "scores_a", "scores_b").agg(wins.alias("higher_share"), gap.alias("max_gap"))

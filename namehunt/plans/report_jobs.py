@@ -44,6 +44,11 @@ def cohort_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.cohort_summary(_exports(spark, base_dir))
 
 
+def compare_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether one cohort's names score higher than another's, for each two cohorts."""
+    return R.compare_cohorts(_exports(spark, base_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate score quantiles per cohort (rank error at most 0.01 of the cohort)."""
     return R.score_quantiles(_exports(spark, base_dir))
@@ -111,3 +116,17 @@ SCORE_EXTREMES_SQL = (
     " UNION ALL SELECT 'low', CAST(row_number() OVER (ORDER BY score, name) AS INTEGER), name, score FROM p"
     " QUALIFY row_number() OVER (ORDER BY score, name) <= 11")
 COHORT_CSV_ROUNDTRIP_SQL = "SELECT cohort, name, page, level, score FROM cohort_exports"
+COMPARE_COHORTS_SQL = (
+    "WITH s AS (SELECT DISTINCT cohort, name, score + 0.0 AS score FROM cohort_exports"
+    f" WHERE name IS NOT NULL AND score BETWEEN -1 AND 1 AND NOT {duck_nan()}),"
+    " p AS (SELECT a.cohort AS cohort_a, b.cohort AS cohort_b, a.score AS x, b.score AS y"
+    " FROM s a JOIN s b ON a.cohort < b.cohort),"
+    " g AS (SELECT DISTINCT c.cohort_a, c.cohort_b, s.score AS mark FROM (SELECT DISTINCT cohort_a, cohort_b FROM p) c"
+    " JOIN s ON s.cohort IN (c.cohort_a, c.cohort_b)),"
+    " d AS (SELECT cohort_a, cohort_b, max(abs("
+    "(SELECT avg(CAST(score <= mark AS INTEGER)) FROM s WHERE cohort = cohort_a)"
+    " - (SELECT avg(CAST(score <= mark AS INTEGER)) FROM s WHERE cohort = cohort_b))) AS max_gap FROM g GROUP BY ALL)"
+    " SELECT cohort_a, cohort_b, (SELECT count(*) FROM s WHERE cohort = cohort_a) AS scores_a,"
+    " (SELECT count(*) FROM s WHERE cohort = cohort_b) AS scores_b,"
+    " avg(CASE WHEN x > y THEN 1.0 WHEN x = y THEN 0.5 ELSE 0.0 END) AS higher_share, max_gap"
+    " FROM p JOIN d USING (cohort_a, cohort_b) GROUP BY ALL")

@@ -66,6 +66,7 @@ CASES = [
     (report_jobs.score_histogram, report_jobs.SCORE_HISTOGRAM_SQL),
     (report_jobs.cohort_histograms, report_jobs.COHORT_HISTOGRAMS_SQL),
     (report_jobs.cohort_score_summary, report_jobs.COHORT_SCORE_SUMMARY_SQL),
+    (report_jobs.compare_cohorts, report_jobs.COMPARE_COHORTS_SQL),
     (report_jobs.filter_score, report_jobs.FILTER_SCORE_SQL),
     (report_jobs.recommend_names, report_jobs.RECOMMEND_NAMES_SQL),
     (report_jobs.score_extremes, report_jobs.SCORE_EXTREMES_SQL),
