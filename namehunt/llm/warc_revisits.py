@@ -13,12 +13,25 @@ hands the last full response of an address on to the next part.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from namehunt.llm.inputs import written
+from namehunt.session import ship_package
+
+#: Files are cut where a line begins like a record.  The first byte must not recur in these: the reader
+#: would miss a break that starts within the beginnings of another.
+RECORD_BREAK = "\nWARC/1."
+BLANK_LINES = "\r\n\r\n"
 
-#: The blank lines that end a record, and the first line of the next one.
-RECORD_BREAK = "\r\n\r\nWARC/1.0\r\n"
+#: A plain file is read by one task, as a gzipped one is: where a file is split, a record could not be followed
+#: to its end.  The codec leaves files as they are; its option has the second name in Spark's own Hadoop client.
+UNSPLIT = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+           "io.compress.passthrough.extension": ".warc",
+           "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".warc"}
 
 #: Headers that describe the stored page itself, which a not-modified answer must not change.
 STORED_ONLY = ["connection", "content-encoding", "content-length", "content-md5", "content-range", "content-type",
@@ -38,22 +51,63 @@ def canonical_url(url: str | Column) -> Column:
     return F.concat(host, F.regexp_replace(rest, r"/*[?&]*$", ""))
 
 
+def find_records(files: list[str], sizes: list[int], surplus: list[int | None], final: bool) -> tuple[list[int], int]:
+    """Which pieces begin a whole record, and how many pieces are settled.
+
+    ``surplus`` says by how many bytes a piece is longer than its record.  A record
+    that lacks some goes on in the next pieces of its file, as its block has lines
+    that look like a break.  If it does not end where a piece ends, it was cut short,
+    and the next piece may begin a record.  Unless ``final``, more pieces will follow.
+    """
+    found, at = [], 0
+    while at < len(sizes):
+        over, end = surplus[at], at + 1
+        while over is not None and over < 0 and end < len(sizes) and files[end] == files[at]:
+            over += len(RECORD_BREAK) + sizes[end]
+            end += 1
+        if over is not None and over < 0 and end == len(sizes) and not final:
+            break
+        # The blank lines after the block are left, or what there is of them at the end of a file.
+        whole = over is not None and 0 <= over <= len(BLANK_LINES)
+        if whole:
+            found.append(at)
+        at = end if whole else at + 1
+    return found, at
+
+
+def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces that begin a whole record."""
+    waiting = []
+    for batch in chain(batches, [None]):
+        waiting += [] if batch is None else [batch]
+        if waiting:
+            pieces = pa.Table.from_batches(waiting)
+            found, settled = find_records(*(pieces[c].to_pylist() for c in ("file", "size", "surplus")), batch is None)
+            yield from pieces.take(pa.array(found, pa.int64())).to_batches()
+            waiting = pieces.slice(settled).to_batches()
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the WARC files at ``path``, plain or gzipped.
+    """One row for each record of the WARC files at ``path``, plain (named .warc) or gzipped.
 
     ``headers`` are those of the HTTP message, with names in lower case.  Records cut
     short, whose block is not as long as they say, are left out.
     """
-    record = F.regexp_replace("value", r"^WARC/1\.\d\r\n", "")
-    raw = spark.read.text(path, lineSep=RECORD_BREAK).select(record.alias("record"))
-    parts = raw.select(F.substring_index("record", "\r\n\r\n", 1).alias("head"), "record").select(
-        "head", F.expr("substr(record, length(head) + 5)").alias("block"))
-    lines = F.split(F.substring_index("block", "\r\n\r\n", 1), "\r\n")
+    ship_package(spark)
+    head = F.substring_index("value", BLANK_LINES, 1)
+    # Lengths are those of the raw bytes: blocks can be in any encoding, and text functions would change them.
+    http = F.substring(F.substring_index("value", BLANK_LINES, 2).cast("binary"),
+                       F.octet_length("head") + len(BLANK_LINES) + 1, F.octet_length("value")).cast("string")
+    block_size = F.octet_length("value") - F.octet_length("head") - len(BLANK_LINES)
+    pieces = spark.read.options(**UNSPLIT).text(path, lineSep=RECORD_BREAK).select(
+        F.col("_metadata.file_path").alias("file"), "value", head.alias("head")).select(
+        "file", F.octet_length("value").cast("long").alias("size"),
+        (block_size - field("head", "Content-Length").try_cast("long")).alias("surplus"), "head", http.alias("http"))
+    records = pieces.mapInArrow(whole_records, pieces.schema)
+    lines = F.split("http", "\r\n")
     header = lambda line: F.struct(F.lower(F.trim(F.substring_index(line, ":", 1))).alias("name"),
                                    F.trim(F.regexp_replace(line, "^[^:]*:?", "")).alias("value"))
-    # The last record of a file still has its final blank lines.
-    surplus = F.octet_length("block") - field("head", "Content-Length").try_cast("long")
-    return parts.where(surplus.isin(0, len("\r\n\r\n"))).select(
+    return records.select(
         field("head", "WARC-Record-ID").alias("record_id"), field("head", "WARC-Type").alias("type"),
         field("head", "WARC-Target-URI").alias("url"),
         F.try_to_timestamp(field("head", "WARC-Date")).alias("captured_at"),

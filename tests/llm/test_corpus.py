@@ -1,5 +1,6 @@
 """Source mixing, archive revisits and the whole pipeline."""
 
+import gzip
 import os
 import random
 from collections import Counter
@@ -86,6 +87,51 @@ def test_revisits_take_the_latest_earlier_response(spark, scratch):
     assert resolve_revisits(read_records(spark, scratch).where("false")).count() == 0
 
 
+def raw_record(number, body, version="1.0", kind="response", status="200 OK"):
+    """A made-up archive record with a body of any bytes."""
+    http = f"HTTP/1.1 {status}\r\nX-Number: {number}\r\n\r\n".encode() + body
+    return (f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <r{number}>\r\n"
+            f"Content-Length: {len(http)}\r\n\r\n").encode() + http + b"\r\n\r\n"
+
+
+def records_of(spark, folder, **files):
+    """The records of files with this content, each of them plain and gzipped."""
+    for name, content in files.items():
+        with open(os.path.join(folder, f"{name}.warc"), "wb") as file:
+            file.write(content)
+        with gzip.open(os.path.join(folder, f"{name}-zipped.warc.gz"), "wb", compresslevel=1) as file:
+            file.write(content)
+    return read_records(spark, folder)
+
+
+def ids_read(spark, folder, **files):
+    rows = records_of(spark, folder, **files).collect()
+    assert all(r.headers[0].value == r.record_id[2:-1] for r in rows)
+    return Counter(int(r.record_id[2:-1]) for r in rows)
+
+
+def test_every_record_is_read_over_many_buffers(spark, scratch):
+    # Records that end in blank lines of their own, in files much larger than a read buffer.
+    count = 200_000
+    content = b"".join(raw_record(i, b"", kind="revisit", status="304 Not Modified") for i in range(count))
+    found = records_of(spark, scratch, many=content).agg(F.count("*"), F.count_distinct("record_id")).first()
+    assert tuple(found) == (2 * count, count)
+
+
+def test_blocks_that_look_like_records(spark, scratch):
+    # Made up: pages that quote the first line of a record or a whole one, and a record cut short between others.
+    quoting = [raw_record(i, b"<pre>\nWARC/1.0\nWARC/1.1\r\n</pre>" * 9 + raw_record(9000, b"x") + b"\r\n")
+               for i in range(500)]
+    cut = raw_record(9001, b"y" * 900)[:-500] + b"\r\n\r\n"
+    content = b"".join([*quoting, cut, *(raw_record(i, b"z") for i in range(500, 510))])
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert ids_read(spark, scratch, quoting=content) == dict.fromkeys(range(510), 2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_hot_address_is_resolved_across_parts(spark):
     rows = [(f"r{i:05d}", "response" if i % 500 == 0 else "revisit", "http://hot.example/", i, 200 if i % 500 == 0 else 304)
             for i in range(4000)]
