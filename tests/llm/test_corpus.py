@@ -132,6 +132,12 @@ def test_blocks_that_look_like_records(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
 
 
+def test_bodies_in_any_encoding_are_whole(spark, scratch):
+    bodies = ["é".encode("latin-1"), "déjà vu, né".encode("latin-1"), gzip.compress(b"made up " * 50), bytes(range(256)) * 9]
+    content = b"".join(raw_record(i, body) for i, body in enumerate(bodies))
+    assert ids_read(spark, scratch, encoded=content) == dict.fromkeys(range(len(bodies)), 2)
+
+
 def test_hot_address_is_resolved_across_parts(spark):
     rows = [(f"r{i:05d}", "response" if i % 500 == 0 else "revisit", "http://hot.example/", i, 200 if i % 500 == 0 else 304)
             for i in range(4000)]
