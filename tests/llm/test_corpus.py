@@ -138,6 +138,12 @@ def test_bodies_in_any_encoding_are_whole(spark, scratch):
     assert ids_read(spark, scratch, encoded=content) == dict.fromkeys(range(len(bodies)), 2)
 
 
+def test_both_versions_are_read(spark, scratch):
+    newer = b"".join(raw_record(i, b"x", version="1.1") for i in range(5))
+    mixed = b"".join(raw_record(i, b"x", version=f"1.{i % 2}") for i in range(5, 10))
+    assert ids_read(spark, scratch, newer=newer, mixed=mixed) == dict.fromkeys(range(10), 2)
+
+
 def test_hot_address_is_resolved_across_parts(spark):
     rows = [(f"r{i:05d}", "response" if i % 500 == 0 else "revisit", "http://hot.example/", i, 200 if i % 500 == 0 else 304)
             for i in range(4000)]
