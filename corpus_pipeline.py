@@ -27,10 +27,21 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by 80 % of their five-word n-grams: the one with the smallest id."""
-    groups = ngram_join.join_similar(docs, ngram_join.Similarity(words=5, percent=80))
-    dropped = written(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group linked by 80 % of their five-word n-grams: the one with the smallest id.
+
+    One without an id stays only if no document of the group has any.
+    """
+    row = fresh_name(docs, "row")
+    # Ids can be repeated or missing, so rows are told apart by a number that is stored with them.
+    docs = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_join.join_similar(docs, ngram_join.Similarity(words=5, percent=80), doc_id=row)
+    linked = written(groups.where("doc_id != component_id").select(F.col("doc_id").alias(row), "component_id"), "linked")
+    members = linked.union(linked.select("component_id", "component_id").distinct()).join(
+        docs.select(row, F.col("doc_id").alias("id")), row)
+    order = F.struct(F.col("id").isNull(), F.col("id"), F.col(row))
+    first = members.groupBy("component_id").agg(F.min(order)[row].alias("first"))
+    dropped = written(members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row), "near-copies")
+    return docs.join(dropped, row, "left_anti").drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

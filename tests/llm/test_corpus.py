@@ -161,6 +161,17 @@ def test_canonical_urls(spark):
     assert got == ["a.example/x/?b=1", "a.example/x/?b=1", "a.example", "a.example", None]
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    # Made up: ids that are repeated or missing, on near copies and on texts of their own.
+    page = " ".join(f"word{i}" for i in range(100))
+    rows = [(7, page + " g"), (2, page + " a"), (2, "a text of its own"), (None, page + " b"), (None, "one more text"),
+            (3, page + " c"), (3, page + " d"), (1, page)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[2], rows[4], rows[7]} and kept.count() == 3
+
+
 def test_pipeline(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
