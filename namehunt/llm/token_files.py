@@ -11,18 +11,16 @@ commits and reads them in any store.  Blocks follow ascending document ids.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from namehunt.llm.inputs import broadcast_file, read_documents, tokenizer_file, whole_text
+from namehunt.llm.known_pieces import load_pieces
 from namehunt.session import run_folder
 
 CHUNK_BITS = 8
@@ -77,78 +75,6 @@ def read_ids(levels: list[dict[str, bytes]], start: int, end: int) -> np.ndarray
     return ids.astype("<u4", copy=False)
 
 
-class KnownPieces(dict):
-    """Packed ids of the pieces met so far; a piece is what stands between two white spaces.
-
-    Byte-level BPE never merges across the place where white space begins, so the
-    ids of a text are those of its pieces.  New pieces are encoded together, one
-    on each line.
-    """
-
-    LIMIT = 1 << 20
-    SPACE = "\t-\r \x85\xa0  -     　"
-    PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-    ONE_LINE = re.compile(f" ?[^{SPACE}]+")
-
-    def __init__(self, vocabulary: bytes):
-        super().__init__()
-        self.tokenizer = tokenizers.Tokenizer.from_str(vocabulary.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        # The library's own memory of words is of no use here, as it never meets a piece twice.
-        model = self.tokenizer.model
-        model._resize_cache(0)
-        self.tokenizer.model = model
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.newline, = self.ids_of("\n")
-        self.ends = {end: self.ids_of(end).tobytes() for end in ".,"}
-
-    def ids_of(self, text: str) -> np.ndarray:
-        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, "<u4")
-
-    def learn(self, pieces: Iterable[str]) -> None:
-        # A comma or full stop after a letter is a token of its own, so such a piece follows from the word before it.
-        ended, new = [], set()
-        for piece in pieces:
-            if piece[-1] in self.ends and piece[-2:-1].isalpha():
-                ended.append(piece)
-                piece = piece[:-1]
-            if piece not in self:
-                new.add(piece)
-        lines = []
-        for piece in new:
-            if self.ONE_LINE.fullmatch(piece):
-                lines.append(piece)
-            else:
-                self[piece] = self.ids_of(piece).tobytes()
-        ids = self.ids_of("\n".join(lines))
-        packed, start = ids.tobytes(), 0
-        for piece, end in zip(lines, [*np.flatnonzero(ids == self.newline).tolist(), len(ids)]):
-            self[piece] = packed[4 * start:4 * end]
-            start = end + 1
-        for piece in ended:
-            self[piece] = self[piece[:-1]] + self.ends[piece[-1]]
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text.  Texts in which an added token may stand are encoded whole."""
-        for at in range(0, len(texts), 1024):
-            some = texts[at:at + 1024]
-            pieces = [None if any(a in t for a in self.added) else self.PIECE.findall(t) for t in some]
-            met = set().union(*filter(None, pieces))
-            if len(self) + len(met) > self.LIMIT:
-                self.clear()
-            self.learn(p for p in met if p not in self)
-            for text, own in zip(some, pieces):
-                yield self.ids_of(text) if own is None else \
-                    np.frombuffer(b"".join(map(self.__getitem__, own)), "<u4")
-
-
-@lru_cache(maxsize=1)
-def load_pieces(vocabulary: bytes) -> KnownPieces:
-    return KnownPieces(vocabulary)
-
-
 def write_token_files(docs: DataFrame, vocabulary_file: str, path: str, end_id: int | None = None,
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode each whole text, followed by ``end_id``, and write all ids to ``path`` in ascending id order.
