@@ -21,8 +21,9 @@ def explode_entries(decoded: DataFrame, fields: list[str] | None = None,
     typed = {f.name: text_value if isinstance(f.dataType, StringType) else (lambda value: value)
              for f in entry_schema(fields)}
     exploded = decoded.select(*keep, F.posexplode("ranking").alias("pos", "_e"))
-    return (exploded.where(F.col("_e").isNotNull())
-            .select(*keep, "pos", *[typed[f](F.col("_e")[f]).alias(f) for f in fields]))
+    # As one row of its own, an entry is converted once, whatever later filters ask for.
+    entry = F.struct(*(typed[f](F.col("_e")[f]).alias(f) for f in fields))
+    return exploded.where(F.col("_e").isNotNull()).select(*keep, "pos", F.inline(F.array(entry)))
 
 
 def flatten_topic(records: DataFrame, fields: list[str] | None = None) -> DataFrame:

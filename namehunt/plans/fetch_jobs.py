@@ -6,6 +6,7 @@ import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from namehunt.functions.names import has_length
 from namehunt.operators import entries as E
@@ -13,10 +14,12 @@ from namehunt.session import run_folder
 from namehunt.sources.api import MissingPagesError, fetch_pages, page_requests
 from namehunt.sources.files import publish
 from namehunt.sources.tables import read_table
-from namehunt.sources.topic import decode_text, is_json_object
+from namehunt.sources.topic import decode_text, json_object
 
 log = logging.getLogger("namehunt")
 KEY = ["request_date", "page"]
+#: Elements of any kind.
+RANKING_LIST = StructType([StructField("ranking", ArrayType(StringType()))])
 
 
 def _fetches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,8 +28,7 @@ def _fetches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _ranking_list_length(body: Column) -> Column:
     """Length of the body's ``ranking`` list; null unless the body is one JSON object that holds a list."""
-    ranking = F.get_json_object(body, "$.ranking")
-    return F.when(is_json_object(body) & ranking.startswith("["), F.json_array_length(ranking))
+    return F.size(json_object(body, RANKING_LIST)["ranking"])
 
 
 def with_usable(fetches: DataFrame) -> DataFrame:

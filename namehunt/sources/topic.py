@@ -8,6 +8,7 @@ page and a null ranking.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -65,23 +66,67 @@ def _is_other_than_text(value: Column) -> Column:
     return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
 
 
+#: Only standard JSON counts.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
+#: Follows the text in a list, so finding it there shows that the text is one value and complete.
+END = "_end"
+
+
+def json_object(text: Column, fields: T.StructType) -> Column:
+    """The ``fields`` of the JSON object in ``text``.
+
+    Null unless the text is one complete object, with nothing after it, whose values
+    have the types of the fields.  Other fields may hold anything.
+    """
+    element = T.StructType([*fields, T.StructField(END, T.IntegerType())])
+    schema = T.StructType([T.StructField("m", T.ArrayType(element)), T.StructField(CORRUPT, T.StringType())])
+    read = F.from_json(F.concat(F.lit('{"m": ['), text, F.lit(f', {{"{END}": 1}}]}}')), schema, STRICT)
+    found = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+    def fits(r: Column) -> Column:
+        return found & r[CORRUPT].isNull() & (F.size(r["m"]) == 2) & (F.try_element_at(r["m"], F.lit(2))[END] == 1)
+
+    # The lambda functions name the parsed value, so it is not parsed again wherever it is used.
+    return F.get(F.transform(F.filter(F.array(read), fits), lambda r: F.struct(
+        *(F.get(r["m"], 0)[f.name].alias(f.name) for f in fields))), 0)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object with nothing after it."""
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & one_value, F.lit(False))
+    return json_object(text, T.StructType([T.StructField(END + "less", T.StringType())])).isNotNull()
 
 
-def _entry_by_entry(text: Column, entry: T.StructType) -> Column:
-    """The ranking list of a message that does not match the schema, with null for what is not an entry."""
-    def read(element: Column) -> Column:
-        values = [F.try_variant_get(element, f"$.{f.name}", "variant") for f in entry]
-        typed = [v if isinstance(f.dataType, T.VariantType) else
-                 F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", f.dataType.simpleString()))
-                 for v, f in zip(values, entry)]
+def _whole_number(value: Column, kind: T.DataType) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", kind.simpleString()))
+
+
+def _read_leniently(text: Column, entry: T.StructType) -> Column:
+    """Page and ranking of a message that does not match the schema, with null for each value of the wrong type.
+
+    First every field may have any type.  If that does not fit either, the list holds
+    something other than entries, or is none.
+    """
+    def typed(value_of: Callable[[T.StructField], Column]) -> Column:
+        return F.struct(*((value_of(f) if isinstance(f.dataType, T.VariantType) else
+                           _whole_number(value_of(f), f.dataType)).alias(f.name) for f in entry))
+
+    def from_variant(element: Column) -> Column:
         return F.when(F.schema_of_variant(element).startswith("OBJECT"),
-                      F.struct(*(v.alias(f.name) for v, f in zip(typed, entry))))
+                      typed(lambda f: F.try_variant_get(element, f"$.{f.name}", "variant")))
+
+    def message(ranking: T.DataType | None, entries: Callable[[Column], Column]) -> Column:
+        fields = [T.StructField("page", T.VariantType())] + ([T.StructField("ranking", ranking)] if ranking else [])
+        return F.get(F.transform(F.filter(F.array(json_object(text, T.StructType(fields))), lambda m: m.isNotNull()),
+                                 lambda m: F.struct(_whole_number(m["page"], T.IntegerType()).alias("page"),
+                                                    entries(m).alias("ranking"))), 0)
 
-    return F.transform(F.try_variant_get(F.try_parse_json(text), "$.ranking", "array<variant>"), read)
+    any_type = T.StructType([T.StructField(f.name, T.VariantType()) for f in entry])
+    return F.coalesce(
+        message(T.ArrayType(any_type), lambda m: F.transform(
+            m["ranking"], lambda e: F.when(e.isNotNull(), typed(lambda f: e[f.name])))),
+        message(T.VariantType(), lambda m: F.transform(
+            F.try_variant_get(m["ranking"], "$", "array<variant>"), from_variant)),
+        message(None, lambda m: F.lit(None).cast(T.ArrayType(entry))))
 
 
 def decode_text(rows: DataFrame, text: Column, fields: list[str] | None = None, keep: list[str] | None = None,
@@ -95,28 +140,22 @@ def decode_text(rows: DataFrame, text: Column, fields: list[str] | None = None,
     With ``with_corrupt`` the columns ``is_object`` (the text is one JSON object)
     and ``corrupt`` (some value has the wrong JSON type) are added.
 
-    Each text is parsed once.  Messages that the parser flags are looked at again,
-    entry by entry.  The one-element ``explode`` keeps later filters from copying
-    the parser.
+    Each text is parsed once.  Messages that do not match the schema are looked at
+    again, field by field.  The one-element ``explode`` keeps later filters from
+    copying the parser.
     """
     keep = rows.columns if keep is None else keep
     entry = _parsed_entry(fields)
-    schema = T.StructType([T.StructField("page", T.IntegerType()), T.StructField("ranking", T.ArrayType(entry)),
-                           T.StructField(CORRUPT, T.StringType())])
-    parsed = rows.select(*keep, text.alias("_t")).select(
-        "*", F.from_json("_t", schema, {"columnNameOfCorruptRecord": CORRUPT}).alias("_p"),
-        is_json_object(F.col("_t")).alias("_o"))
-    flagged = F.col(f"_p.{CORRUPT}").isNotNull()
-    ranking = F.when(flagged, _entry_by_entry(F.col("_t"), entry)).otherwise(F.col("_p.ranking"))
-    message = {"page": F.when(F.col("_o"), F.col("_p.page")), "ranking": F.when(F.col("_o"), ranking)}
-    if with_corrupt:
-        message |= {"is_object": F.col("_o"), "flagged": flagged}
-    once = parsed.select(*keep, F.explode(F.array(F.struct(*(c.alias(n) for n, c in message.items())))).alias("_m"))
-    columns = [*keep, "_m.page", "_m.ranking"]
+    schema = T.StructType([T.StructField("page", T.IntegerType()), T.StructField("ranking", T.ArrayType(entry))])
+    parsed = rows.select(*keep, text.alias("_t")).select("*", F.explode(F.array(json_object(F.col("_t"), schema))).alias("_p"))
+    flagged = F.col("_p").isNull()
+    message = F.when(flagged, _read_leniently(F.col("_t"), entry)).otherwise(F.col("_p"))
+    once = parsed.select(*keep, F.explode(F.array(F.struct(message.alias("m"), flagged.alias("flagged")))).alias("_m"))
+    columns = [*keep, "_m.m.page", "_m.m.ranking"]
     if with_corrupt:
         texts = [f.name for f in entry if isinstance(f.dataType, T.VariantType)]
-        other = F.exists("_m.ranking", lambda e: reduce(or_, (_is_other_than_text(e[n]) for n in texts), F.lit(False)))
-        columns += ["_m.is_object", (F.col("_m.flagged") | F.coalesce(other, F.lit(False))).alias("corrupt")]
+        other = F.exists("_m.m.ranking", lambda e: reduce(or_, (_is_other_than_text(e[n]) for n in texts), F.lit(False)))
+        columns += [F.col("_m.m").isNotNull().alias("is_object"), (F.col("_m.flagged") | F.coalesce(other, F.lit(False))).alias("corrupt")]
     return once.select(*columns)
 
 

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from namehunt.operators import entries as E
+from namehunt.plans.fetch_jobs import with_usable
 from namehunt.plans.topic_jobs import classify_messages, roundtrip, validate
 from namehunt.schemas import TOPIC_RECORD
 from namehunt.sources.files import current_version
@@ -42,9 +43,20 @@ NUMBER_FOR_TEXT = json.dumps({"page": 13, "ranking": [entry(12, 10)]})
 TRAILING = VALID + " junk"
 TWO_OBJECTS = VALID + VALID
 
+CLOSED_TOO_EARLY = VALID + "] junk"
+SINGLE_QUOTES = "{'page': 5, 'ranking': []}"
+LINE_BREAK_IN_TEXT = '{"page": 5, "ranking": [], "note": "a\nb"}'
+NOT_A_NUMBER = '{"page": 5, "ranking": [], "note": NaN}'
+#: A wrong type, an element that is no entry, and a key that an unknown field repeats.
+REPEATED_KEY = json.dumps({"page": 14, "ranking": [entry("머버", "10", extra=1), entry("서어", 11)]}).replace(
+    '"extra": 1', '"extra": {"a": 1, "a": 2}')
+RANKING_TEXT = json.dumps({"page": 15, "ranking": "[1, 2]"})
+
 RECORDS = [VALID, RAW_UTF8, MISTYPED_LEVEL, PAGE_TEXT, NULL_ELEMENT, EMPTY, NO_RANKING, NO_PAGE,
            TRUNCATED, CUT_MID_CHARACTER, None, "[1, 2]", NOT_AN_ENTRY, NUMBER_FOR_TEXT, TRAILING, TWO_OBJECTS, "", "  "]
 
+STRICT_RECORDS = [CLOSED_TOO_EARLY, SINGLE_QUOTES, LINE_BREAK_IN_TEXT, NOT_A_NUMBER, REPEATED_KEY, RANKING_TEXT]
+
 
 def topic(spark):
     return spark.createDataFrame([record(i, v) for i, v in enumerate(RECORDS)], TOPIC_RECORD)
@@ -97,3 +109,19 @@ def test_roundtrip_equals_flatten(spark):
 def test_positions_count_null_elements(spark):
     rows = E.flatten_topic(topic(spark)).where(F.col("page") == 9).collect()
     assert [(r.pos, r.character_name) for r in rows] == [(1, "카타")]
+
+
+def test_only_one_complete_standard_object_is_a_message(spark):
+    rows = spark.createDataFrame([record(i, v) for i, v in enumerate(STRICT_RECORDS)], TOPIC_RECORD)
+    got = {r.offset: (r.status, r.page, r.entries) for r in classify_messages(rows).collect()}
+    assert got == {0: ("not_json", None, None), 1: ("not_json", None, None), 2: ("not_json", None, None),
+                   3: ("not_json", None, None), 4: ("mistyped", 14, 2), 5: ("mistyped", 15, 0)}
+    entries = E.project_entries(rows).collect()
+    assert sorted(map(tuple, entries), key=str) == [(14, 11, "서어"), (14, None, "머버")]
+
+
+def test_only_a_ranking_list_makes_a_response_usable(spark):
+    bodies = {'{"ranking": [1, null, {"a": 2}]}': 3, '{"ranking": []}': 0, '{"ranking": "[1, 2]"}': None,
+              '{"ranking": [1]}] x': None, '{"ranking": null}': None, '{"error": 1}': None, "<html>": None, None: None}
+    rows = spark.createDataFrame([(200, body) for body in bodies], "status int, body string")
+    assert {r.body: r.list_len for r in with_usable(rows).collect()} == bodies
