@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from namehunt.operators import candidates as C
 from namehunt.operators import reports as R
 from namehunt.operators import scoring as S
+from namehunt.operators.name_classifier import WEIGHTS, load_classifier
 from namehunt.plans import entry_reports, fetch_jobs, topic_jobs
+from namehunt.plans.score_table import learn_classifier
 from namehunt.schemas import CANDIDATE, SCORED_CANDIDATE, TOPIC_RECORD
-from namehunt.session import build_session, run_folder
-from namehunt.sources.files import publish, publish_report, read_current
+from namehunt.session import build_session, checkpoint_dir, run_folder
+from namehunt.sources.files import publish, publish_report, read_current, read_if_written
 from namehunt.sources.tables import read_table, table_path
-from namehunt.sources.topic import write_messages_kafka
+from namehunt.sources.topic import send_unsent, write_messages_kafka
+from namehunt.streaming.topic_stream import LIVE_CANDIDATE, ingest_live, read_topic_stream_kafka
 
 KAFKA = "kafka://"
 
@@ -43,15 +46,16 @@ def _current(spark: SparkSession, folder: str, schema, **kw) -> DataFrame:
 def collect(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
     """Send one message for each page of the fetch log, as UTF-8 bytes without a key.
 
-    ``output`` is a folder, or ``kafka://SERVERS/TOPIC``.
+    ``output`` is a folder, or ``kafka://SERVERS/TOPIC``.  What was sent to a topic is
+    noted in the shared folder, and a later run sends only the rest.
     """
     fetches = spark.read.parquet(*(table_path(folder, "api_fetches") for folder in inputs))
     value = F.encode("value", "UTF-8")
     if output.startswith(KAFKA):
         servers, topic = output.removeprefix(KAFKA).split("/")
-        messages = S.materialize(fetch_jobs.page_messages(fetches).select(value.alias("value")))
-        write_messages_kafka(messages, servers, topic)
-        return messages
+        return send_unsent(fetch_jobs.page_messages(fetches).withColumn("value", value),
+                           os.path.join(checkpoint_dir(spark), "sent", topic),
+                           lambda messages: write_messages_kafka(messages, servers, topic))
     empty = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in TOPIC_RECORD}
     records = fetch_jobs.page_messages(fetches).select(*(empty | {"value": value.alias("value")}).values())
     publish(records, output)
@@ -59,17 +63,46 @@ def collect(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
-    """Low-level characters with two-character names from the topic, as a headerless CSV folder."""
+    """Low-level characters with two-character names from the topic, as a headerless CSV folder.
+
+    With ``kafka://SERVERS/TOPIC`` as the only input, the candidates of records that are
+    new since the last run are added to a table in ``output``.
+    """
+    if inputs[0].startswith(KAFKA):
+        source, = inputs
+        return ingest_live(read_topic_stream_kafka(spark, *source.removeprefix(KAFKA).split("/")), output)
     return topic_jobs.ingest(_topic(spark, inputs), output)
 
 
 def _candidates(spark: SparkSession, inputs: list[str]) -> DataFrame:
-    return reduce(DataFrame.union, (_current(spark, folder, CANDIDATE, fmt="csv") for folder in inputs))
+    def ingested(folder: str) -> DataFrame:
+        live = read_if_written(spark, os.path.join(folder, "live"), LIVE_CANDIDATE)
+        return _current(spark, folder, CANDIDATE, fmt="csv") if live is None else live.select(*CANDIDATE.names)
+
+    return reduce(DataFrame.union, map(ingested, inputs))
+
+
+def plan(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
+    """The pages that the fetch log still lacks, with their request URLs."""
+    fetches = spark.read.parquet(*(table_path(folder, "api_fetches") for folder in inputs))
+    return publish_report(fetch_jobs.missing_requests(fetches), output)
+
+
+def learn(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
+    """Learn from scored exports which names high-level players prefer; the score job can use the result."""
+    exports = reduce(DataFrame.union, (read_table(spark, folder, "cohort_exports") for folder in inputs))
+    if not learn_classifier(exports, output):
+        raise ValueError("learning needs names of both the high and the low cohort")
+    return _current(spark, output, WEIGHTS)
 
 
-def score(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
-    """Every candidate of the ingest job with its name's score, highest first."""
-    scored = S.score_rows(_candidates(spark, inputs)).select("name", "page", "level", "score")
+def score(spark: SparkSession, inputs: list[str], output: str, classifier: str | None = None) -> DataFrame:
+    """Every candidate of the ingest job with its name's score, highest first.
+
+    ``classifier`` is the output of the learn job; without it, a stand-in gives the scores.
+    """
+    factory = None if classifier is None else load_classifier(spark, classifier)
+    scored = S.score_rows(_candidates(spark, inputs), factory).select("name", "page", "level", "score")
     return publish_report(scored, output, S.by_score())
 
 
@@ -110,7 +143,7 @@ def run_all(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
 
 
 JOBS = {"collect": collect, "ingest": ingest, "score": score, "open-syllables": open_syllables,
-        "histograms": histograms, "recommend": recommend, "all": run_all}
+        "histograms": histograms, "recommend": recommend, "all": run_all, "plan": plan, "learn": learn}
 
 
 def run_all_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,5 +156,9 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--input", nargs="+", required=True, help="folders of tables or of earlier jobs' outputs")
     parser.add_argument("--output", required=True, help="folder to publish to")
+    parser.add_argument("--classifier", help="output of the learn job, for the score job")
     chosen = parser.parse_args(arguments)
-    JOBS[chosen.job](build_session(), chosen.input, chosen.output).show(20, truncate=False)
+    if chosen.classifier and chosen.job != "score":
+        parser.error("only the score job takes a classifier")
+    extra = {"classifier": chosen.classifier} if chosen.classifier else {}
+    JOBS[chosen.job](build_session(), chosen.input, chosen.output, **extra).show(20, truncate=False)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from namehunt.functions.names import has_length
 from namehunt.operators import entries as E
 from namehunt.session import run_folder
-from namehunt.sources.api import MissingPagesError, fetch_pages, page_requests
+from namehunt.sources.api import API_URL, END_PAGE, FIRST_PAGE, MissingPagesError, fetch_pages, page_requests, page_url
 from namehunt.sources.files import publish
 from namehunt.sources.tables import read_table
 from namehunt.sources.topic import decode_text, json_object
@@ -84,11 +84,33 @@ def pending_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resume_requests(fetches: DataFrame, base_url: str) -> DataFrame:
     """Requests for exactly the pending pages, ready for :func:`fetch_pages`."""
-    from namehunt.sources.api import page_url
-
     return pending(fetches).select(*KEY).withColumn("url", page_url(base_url, F.col("request_date"), F.col("page")))
 
 
+def missing_requests(fetches: DataFrame, base_url: str = API_URL, start: int = FIRST_PAGE, end: int = END_PAGE,
+                     dates: list[str] | None = None) -> DataFrame:
+    """Requests for every page from ``start`` to before ``end`` that has no usable response yet, asked for or not.
+
+    ``dates`` defaults to those in the fetch log.  The rows are ready for :func:`fetch_pages`.
+    """
+    spark = fetches.sparkSession
+    days = fetches.select("request_date").distinct() if dates is None else \
+        spark.createDataFrame([(day,) for day in dict.fromkeys(dates)], "request_date string")
+    # One row for each date and block of pages first, so that a single date is planned by many tasks.
+    blocks = days.select("request_date", F.explode(F.sequence(F.lit(start), F.lit(end - 1), F.lit(1024))).alias("first")) \
+        if start < end else days.limit(0).withColumn("first", F.lit(start))
+    pages = blocks.repartition("request_date", "first").select("request_date", F.explode(F.sequence(
+        "first", F.least(F.col("first") + 1023, F.lit(end - 1)))).alias("page"))
+    done = with_usable(fetches.where(F.col("page").between(start, end - 1))).where("list_len IS NOT NULL").select(*KEY)
+    return pages.join(done.distinct(), KEY, "left_anti").withColumn(
+        "url", page_url(base_url, F.col("request_date"), F.col("page")))
+
+
+def plan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The crawler's next run: every page of the ranking range still to be requested, for each date of the log."""
+    return missing_requests(_fetches(spark, base_dir))
+
+
 def fetch_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests by date and HTTP status (null for failed connections), with pages and retries."""
     return (_fetches(spark, base_dir).groupBy("request_date", "status")
@@ -166,6 +188,11 @@ _FETCH_LISTS = (
 FETCH_STATUS_COUNTS_SQL = (
     "SELECT request_date, status, count(*) AS requests, count(DISTINCT page) AS pages,"
     " count(*) FILTER (WHERE attempt > 1) AS retries FROM api_fetches GROUP BY request_date, status")
+PLAN_REQUESTS_SQL = _FETCH_LISTS + (
+    ", d AS (SELECT DISTINCT request_date FROM f), p AS (SELECT CAST(range AS INTEGER) AS page FROM range(330050, 353000))"
+    " SELECT request_date, page, 'https://rank-api.example.test/v1/ranking/overall?date=' || request_date"
+    " || '&page=' || page AS url FROM d, p WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.request_date = d.request_date"
+    " AND f.page = p.page AND f.list_len IS NOT NULL)")
 PENDING_PAGES_SQL = _FETCH_LISTS + (
     "SELECT request_date, page, attempts, last_status, last_requested_at FROM ("
     " SELECT request_date, page, count(*) OVER w AS attempts, count(list_len) OVER w AS usable,"

@@ -7,12 +7,11 @@ stopped scoring run resumes with exactly the names it had left.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.functions.scores import is_usable_score
 from namehunt.operators import candidates as C
+from namehunt.operators import name_classifier as N
 from namehunt.operators import scoring as S
 from namehunt.session import run_folder
 from namehunt.sources.files import current_version, publish
@@ -70,6 +69,26 @@ def merge_name_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                         run_folder(spark, "name_scores"))
 
 
+def learn_classifier(exports: DataFrame, root: str) -> bool:
+    """Learn from the names of the high and low cohorts which are preferred, and store the classifier at ``root``.
+
+    A name in both cohorts is an example of either kind.  Returns whether there were examples of both kinds.
+    """
+    examples = exports.where(F.col("name").isNotNull() & F.col("cohort").isin("high", "low"))
+    weights = N.learn_weights(examples.select("name", (F.col("cohort") == "high").alias("preferred")))
+    if weights is not None:
+        N.save_classifier(weights, root)
+    return weights is not None
+
+
+def learn_name_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every candidate name, the learned probability that a high-level player would bear it."""
+    root = run_folder(spark, "name_classifier")
+    if not learn_classifier(read_table(spark, base_dir, "cohort_exports"), root):
+        return spark.createDataFrame([], "name string, probability double")
+    names = S.distinct_names(C.kept_candidates(read_table(spark, base_dir, "candidate_csv")))
+    return N.name_probabilities(names, N.load_classifier(spark, root))
+
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for checking the jobs
 

@@ -27,6 +27,11 @@ def ingest_candidates_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return TS.read_candidate_sink(spark, os.path.join(root, "candidates"))
 
 
+def ingest_live_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidates of the records that the topic has gained, each with its partition and offset."""
+    return TS.ingest_live(_stream(spark, base_dir), run_folder(spark, "ingest_live_topic"))
+
+
 def stream_flatten_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flattened entry rows appended by the streaming job, each record's rows exactly once."""
     root = run_folder(spark, "stream_flatten_entries")

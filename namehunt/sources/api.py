@@ -13,13 +13,16 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date as _date
+from datetime import date as _date, datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 FIRST_PAGE = 330050
 END_PAGE = 353000
+API_URL = "https://rank-api.example.test/v1/ranking/overall"
 FETCH_SCHEMA = ("request_date string, page int, attempt int, url string, requested_at timestamp, "
                 "status int, body string")
 RETRY_STATUSES = (429,)
@@ -126,5 +129,44 @@ def fetch_pages(requests_df: DataFrame, client_factory: Callable[[], Client], ma
     return requests_df.select("request_date", "page", "url").mapInPandas(run, FETCH_SCHEMA)
 
 
+def ranking_api(client_factory: Callable[[], Client]) -> type[DataSource]:
+    """A data source ``ranking_api`` that fetches pages while Spark reads it.
+
+    Register it with ``spark.dataSource.register``.  Options: ``url``, ``date``, the pages
+    from ``start`` to before ``end``, ``pages_per_task``, ``max_attempts`` and
+    ``backoff``.  Each task builds one client for its own range of pages.  Each read
+    fetches again, so write the rows before using them twice.
+    """
+    class RankingReader(DataSourceReader):
+        def __init__(self, options: dict[str, str]):
+            self.url, self.date = options.get("url", API_URL), options["date"]
+            self.pages = range(int(options.get("start", FIRST_PAGE)), int(options.get("end", END_PAGE)))
+            self.each = int(options.get("pages_per_task", 100))
+            self.max_attempts, self.backoff = int(options.get("max_attempts", 5)), float(options.get("backoff", 1))
+
+        def partitions(self) -> list[InputPartition]:
+            return [InputPartition(self.pages[n:n + self.each]) for n in range(0, len(self.pages), self.each)]
+
+        def read(self, partition: InputPartition) -> Iterator[tuple]:
+            client = client_factory() if len(partition.value) else None
+            for page in partition.value:
+                url = f"{self.url}?date={self.date}&page={page}"
+                for attempt, at, status, body in fetch_with_retries(client, url, self.max_attempts, self.backoff):
+                    yield self.date, page, attempt, url, datetime.fromtimestamp(at, timezone.utc), status, body
+
+    class RankingSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "ranking_api"
+
+        def schema(self) -> str:
+            return FETCH_SCHEMA
+
+        def reader(self, schema: StructType) -> DataSourceReader:
+            return RankingReader(self.options)
+
+    return RankingSource
+
+
 class MissingPagesError(RuntimeError):
     """Raised when pages are left without a usable response; the message names them."""

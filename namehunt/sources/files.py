@@ -93,11 +93,20 @@ def publish_report(df: DataFrame, root: str, order_by: list[Column] | None = Non
     return table.orderBy(*order_by) if order_by else table
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame | None:
+    """The files at ``path``, or None when nothing was written there; all other errors are raised."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest logged version of the table at ``root``, or None."""
-    try:
-        log = spark.read.text(os.path.join(root, VERSION_LOG))
-    except AnalysisException:
+    log = read_if_written(spark, os.path.join(root, VERSION_LOG), "value string", fmt="text")
+    if log is None:
         return None
     latest = log.agg(F.max("value")).first()[0]
     return None if latest is None else os.path.join(root, f"v={latest}")

@@ -8,6 +8,7 @@ page and a null ranking.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from namehunt.schemas import TOPIC_RECORD, entry_schema
+from namehunt.session import run_folder
+from namehunt.sources.files import read_if_written
 
 CORRUPT = "_corrupt"
 
@@ -25,21 +28,26 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD).parquet(path)
 
 
-def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
-                     options: dict[str, str] | None = None) -> DataFrame:
-    """Every record of every partition of ``topic``, from the earliest offset.
+def kafka_options(servers: str, topic: str, starts: dict[int, int] | None = None,
+                  ends: dict[int, int] | None = None) -> dict[str, str]:
+    """Options for reading ``topic`` from the offsets in ``starts`` to before those in ``ends``, by partition.
 
-    Needs the Spark Kafka connector on the classpath.  Each run rereads the
-    whole topic; use the streaming jobs to read only new records.
+    Without them, everything from the earliest to the latest record is read.
     """
-    reader = (spark.read.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", "earliest")
-              .option("endingOffsets", "latest"))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    limits = {"startingOffsets": "earliest" if starts is None else json.dumps({topic: starts}),
+              "endingOffsets": "latest" if ends is None else json.dumps({topic: ends})}
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "failOnDataLoss": "true", **limits}
+
+
+def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starts: dict[int, int] | None = None,
+                     ends: dict[int, int] | None = None) -> DataFrame:
+    """A range of records of ``topic``, for example to read some of them again.
+
+    Needs the Spark Kafka connector.  To read only what is new, use
+    :func:`namehunt.streaming.topic_stream.ingest_live`, which remembers where it stopped.
+    """
+    records = spark.read.format("kafka").options(**kafka_options(servers, topic, starts, ends)).load()
+    return records.withColumnRenamed("timestampType", "timestamp_type").select(*TOPIC_RECORD.names)
 
 
 def message_text(value: Column) -> Column:
@@ -195,6 +203,33 @@ def write_messages_kafka(messages: DataFrame, bootstrap_servers: str, topic: str
      .save())
 
 
+SENT = "request_date string, page int, digest string"
+
+
+def send_unsent(messages: DataFrame, log: str, send: Callable[[DataFrame], None], parts: int = 16) -> DataFrame:
+    """Send messages that are not in the ``log`` yet, in ``parts``, and log each part once it is sent.
+
+    ``messages`` has ``request_date``, ``page`` and ``value``; all three tell messages
+    apart.  After a failure, a new run goes on with the part that failed, so only
+    messages of that part can reach the topic twice.  Returns what was sent now.
+    """
+    spark, key = messages.sparkSession, ["request_date", "page", "digest"]
+    digested = messages.select("request_date", "page", "value", F.sha2(F.col("value").cast("binary"), 256).alias("digest"))
+    earlier = read_if_written(spark, log, SENT)
+    if earlier is not None:
+        digested = digested.join(earlier.distinct(), key, "left_anti")
+    part = F.pmod(F.xxhash64(*key), F.lit(parts)).alias("part")
+    stored = run_folder(spark, "unsent-messages")
+    digested.select("*", part).write.partitionBy("part").parquet(stored)
+    unsent = spark.read.schema(f"{SENT}, value {dict(messages.dtypes)['value']}, part long").parquet(stored)
+    for number in range(parts):
+        rows = unsent.where(F.col("part") == number)
+        if not rows.isEmpty():
+            send(rows.select("value"))
+            rows.select(*key).write.mode("append").parquet(log)
+    return unsent.select("request_date", "page", "value")
+
+
 def _duck_field(name: str, spark_type: str) -> str:
     if spark_type == "string":
         return f"CASE WHEN json_type(e, '$.{name}') = 'VARCHAR' THEN json_extract_string(e, '$.{name}') END AS {name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from namehunt.plans.crawl_jobs import dated_records
 from namehunt.plans.topic_jobs import _classified
 from namehunt.schemas import CANDIDATE, TOPIC_RECORD
 from namehunt.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from namehunt.sources.topic import kafka_options
 
 
 def read_topic_stream_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -33,12 +35,12 @@ def read_topic_stream_table(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                             max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Topic records from Kafka, starting at the earliest offset on the first run."""
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic).option("startingOffsets", "earliest")
-              .option("failOnDataLoss", "true"))
+    options = kafka_options(bootstrap_servers, topic)
+    del options["endingOffsets"]  # a stream takes its own end for each run
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load()
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    records = spark.readStream.format("kafka").options(**options).load()
+    return records.withColumnRenamed("timestampType", "timestamp_type").select(*TOPIC_RECORD.names)
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -60,6 +62,24 @@ def stream_candidates(records: DataFrame, sink: str, checkpoint: str, available_
     return _run(w.start(sink), wait)
 
 
+LIVE_CANDIDATE = "partition int, offset bigint, page int, level int, name string"
+
+
+def ingest_live(records: DataFrame, output: str, max_level: int = 61, name_length: int = 2) -> DataFrame:
+    """Add the candidates of all records that reached the topic since the last run to the table in ``output``.
+
+    A run fixes where it ends in each topic partition before it starts, and the next
+    one begins there, also after a failure; partitions may be added in between.  Each
+    candidate has the partition and offset of its record.  Returns the whole table.
+    """
+    entries = E.flatten_topic(records, E.PROJECT_FIELDS).select(
+        "partition", "offset", "page", F.col("character_level").alias("level"), F.col("character_name").alias("name"))
+    table = os.path.join(output, "live")
+    rows = E.select_candidates(entries, max_level, name_length)
+    _run(_writer(rows, os.path.join(output, "_progress"), True).format("parquet").start(table), True)
+    return records.sparkSession.read.schema(LIVE_CANDIDATE).parquet(table)
+
+
 def read_candidate_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Committed rows of a candidate sink (the sink's commit log hides uncommitted files)."""
     return spark.read.schema(CANDIDATE).options(**CSV_READ_OPTIONS).option("header", "false").csv(sink)

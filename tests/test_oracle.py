@@ -51,6 +51,7 @@ CASES = [
     (entry_reports.topic_recommendations, entry_reports.TOPIC_RECOMMENDATIONS_SQL),
     (fetch_jobs.fetch_candidates, fetch_jobs.FETCH_CANDIDATES_SQL),
     (fetch_jobs.pending_pages, fetch_jobs.PENDING_PAGES_SQL),
+    (fetch_jobs.plan_requests, fetch_jobs.PLAN_REQUESTS_SQL),
     (fetch_jobs.resolve_fetches, fetch_jobs.RESOLVE_FETCHES_SQL),
     (fetch_jobs.fetch_status_counts, fetch_jobs.FETCH_STATUS_COUNTS_SQL),
     (candidate_jobs.candidate_csv_roundtrip, candidate_jobs.CANDIDATE_CSV_ROUNDTRIP_SQL),
