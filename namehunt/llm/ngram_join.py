@@ -8,9 +8,10 @@ first by whether these are odd or even, then by the sizes themselves.  Only what
 passes these filters is verified, once for each pair, on the full sets.
 
 Equal sets are one node of the join.  Where many similar sets meet, each is first
-compared with a leader, the one with most copies.  Two sets that are both linked
-with the leader are connected already, so they need not be compared, and a large
-group of near copies never grows into all of its pairs.
+compared with a leader, the one with most copies.  Sets that are connected already
+need not be compared.  While many pairs of others are left, a few sets that are not
+connected with most become leaders in turn.  A large group of near copies therefore
+never grows into all of its pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType
 
@@ -35,6 +38,12 @@ FREQUENCY_BITS = 17
 PARITY_WORDS = 4
 PARTS = 64 * PARITY_WORDS
 
+#: In later rounds, so many sets lead wherever sets meet.  All pairs are compared once there are no
+#: more of them than this for each set, or once leaders no longer halve their number.
+LEADERS = 8
+#: Texts are worked through in pieces of about so many bytes, because their sets take much more room.
+SLICE_BYTES = 1 << 19
+
 SET_SCHEMA = ("doc_id long, size long, low long, high long, part_sizes binary, parity array<long>, "
               "prefix array<long>")
 
@@ -55,11 +64,22 @@ class Similarity:
         return distance * (100 + self.percent) <= sizes * (100 - self.percent)
 
 
-def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
-    """The batches in small pieces, because the sets of long texts take much more room than the texts."""
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of limited size; a longer text is a piece of its own."""
     for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.iloc[start:start + rows]
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of hashes as one column."""
+    values = np.concatenate([np.zeros(0, np.uint64), *arrays])
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), _as_long(values))
 
 
 def _as_long(values: np.ndarray) -> np.ndarray:
@@ -68,16 +88,16 @@ def _as_long(values: np.ndarray) -> np.ndarray:
 
 def gram_frequencies(docs: DataFrame, like: Similarity) -> np.ndarray:
     """How often the n-grams of each hashed group occur in all documents."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in slices(batches):
-            grams = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], like.words)])
-            counts += np.bincount(grams >> np.uint64(64 - FREQUENCY_BITS), minlength=len(counts))
+            for grams in shingle_sets(batch["text"].to_pylist(), like.words):
+                np.add.at(counts, grams >> np.uint64(64 - FREQUENCY_BITS), 1)
         group = np.flatnonzero(counts)
-        yield pd.DataFrame({"group": group, "n": counts[group]})
+        yield pa.RecordBatch.from_arrays([pa.array(group.astype(np.int32)), pa.array(counts[group])], ["group", "n"])
 
     total = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    for group, n in docs.select("text").mapInPandas(counted, "group int, n long").groupBy("group").sum("n").collect():
+    for group, n in docs.select("text").mapInArrow(counted, "group int, n long").groupBy("group").sum("n").collect():
         total[group] = n
     return total
 
@@ -86,21 +106,24 @@ def describe_sets(docs: DataFrame, like: Similarity) -> DataFrame:
     """Each document's set in short: size, 128-bit hash, parity sums, and first n-grams, rarest first."""
     frequencies = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs, like))
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for grams in shingle_sets(batch["text"], like.words):
+            rows, parities, prefixes = [], [], []
+            for grams in shingle_sets(batch["text"].to_pylist(), like.words):
                 order = np.argsort(frequencies.value[grams >> np.uint64(64 - FREQUENCY_BITS)], kind="stable")
                 sizes = np.bincount(grams & np.uint64(PARTS - 1), minlength=PARTS).astype(np.uint8)
                 rows.append((len(grams), _as_long(grams.sum(keepdims=True))[0],
                              _as_long((grams * (grams >> np.uint64(32) | np.uint64(1))).sum(keepdims=True))[0],
-                             sizes.tobytes(), np.packbits(sizes & 1).view(np.int64),
-                             _as_long(grams[order[:like.prefix(len(grams)) if len(grams) else 0]])))
-            described = pd.DataFrame(rows, columns=["size", "low", "high", "part_sizes", "parity", "prefix"])
-            described.insert(0, "doc_id", batch["doc_id"].array)
-            yield described
+                             sizes.tobytes()))
+                parities.append(np.packbits(sizes & 1).view(np.uint64))
+                prefixes.append(grams[order[:like.prefix(len(grams)) if len(grams) else 0]])
+            size, low, high, part_sizes = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
+                 pa.array(part_sizes, pa.binary()), lists(parities), lists(prefixes)],
+                ["doc_id", "size", "low", "high", "part_sizes", "parity", "prefix"])
 
-    return written(docs.mapInPandas(described, SET_SCHEMA).withColumn("row", F.monotonically_increasing_id()), "sets")
+    return written(docs.mapInArrow(described, SET_SCHEMA).withColumn("row", F.monotonically_increasing_id()), "sets")
 
 
 def parity_distance(a: str, b: str) -> Column:
@@ -129,15 +152,17 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
     involved = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct().join(sets, "row")
     involved = small_side(written(involved.select("row", "doc_id", "low"), "involved")).alias("s")
 
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            grams = list(shingle_sets(batch["text"], like.words))
+            grams = list(shingle_sets(batch["text"].to_pylist(), like.words))
             # Where an id is repeated, only the text that was described has this hash.
-            own = [len(g) > 0 and _as_long(g.sum(keepdims=True))[0] == low for g, low in zip(grams, batch["low"])]
-            yield pd.DataFrame({"row": batch["row"][own], "grams": [_as_long(g) for g, o in zip(grams, own) if o]})
+            own = [len(g) > 0 and _as_long(g.sum(keepdims=True))[0] == low
+                   for g, low in zip(grams, batch["low"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].filter(pa.array(own, pa.bool_())), lists([g for g, o in zip(grams, own) if o])], ["row", "grams"])
 
     texts = docs.alias("d").join(involved, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))).select("row", "low", "text")
-    full = written(texts.mapInPandas(full_sets, "row long, grams array<long>"), "full-sets")
+    full = written(texts.mapInArrow(full_sets, "row long, grams array<long>"), "full-sets")
     both = pairs.join(full.select(F.col("row").alias("b"), F.col("grams").alias("b_grams")), "b").join(
         full.select(F.col("row").alias("a"), F.col("grams").alias("a_grams")), "a")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -145,43 +170,62 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
     return written(both.where(100 * shared >= like.percent * united).select("a", "b").distinct(), "similar")
 
 
-def similar_sets(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """Links ``a``-``b`` between different sets that connect all similar ones."""
+def connect_similar(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """The ``component`` of each ``node`` that is similar to another set, directly or over others."""
     firsts = sets.select(F.posexplode("prefix").alias("at", "gram"), F.col("row").alias("member"))
     repeated = written(firsts.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    about = lambda name: sets.select(F.col("row").alias(name), F.col("size").alias(f"{name}_size"),
-                                     F.col("parity").alias(f"{name}_parity"))
-    shared = written(firsts.join(repeated, "gram").join(sets.select(F.col("row").alias("member"), "copies"), "member"),
-                     "shared-grams")
-    leaders = shared.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("member")).alias("row"))).alias("most"))
-    leaders = written(leaders.select("gram", (-F.col("most.row")).alias("leader")), "leaders")
-    meeting = written(shared.drop("copies").join(leaders, "gram"), "meeting")
-
-    def can_link(a: str, b: str) -> Column:
-        sizes = F.col(f"{a}_size") + F.col(f"{b}_size")
-        return like.fits(sizes, F.abs(F.col(f"{a}_size") - F.col(f"{b}_size"))) \
-            & like.fits(sizes, parity_distance(f"{a}_parity", f"{b}_parity"))
-
-    with_leader = meeting.where("member != leader").select("leader", "member").distinct() \
-        .join(about("leader"), "leader").join(about("member"), "member")
-    led = verified(with_leader.where(can_link("leader", "member")).select(
-        F.col("leader").alias("a"), F.col("member").alias("b")), sets, docs, like)
-
-    others = meeting.where("member != leader").join(
-        led.select(F.col("a").alias("leader"), F.col("b").alias("member"), F.lit(True).alias("led")),
-        ["leader", "member"], "left").fillna(False, ["led"]).join(about("member"), "member")
-    others = written(others, "others")
-    side = lambda name: others.select("gram", F.col("member").alias(name), *(
-        F.col(column).alias(f"{name}_{kind}") for kind, column in
-        {"at": "at", "led": "led", "size": "member_size", "parity": "member_parity"}.items()))
-    # They share no earlier n-gram, or they also meet there, where this bound holds.
+    meeting = written(firsts.join(repeated, "gram").join(
+        sets.select(F.col("row").alias("member"), "copies", "size", "parity"), "member"), "meeting")
+    most_copies = F.struct("copies", (-F.col("member")).alias("row"))
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select("gram", F.col("member").alias(name), *(
+            F.col(column).alias(f"{name}_{column}") for column in ("size", "parity", *more)))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        sizes = F.col("a_size") + F.col("b_size")
+        pairs = pairs.where(like.fits(sizes, F.abs(F.col("a_size") - F.col("b_size")))
+                            & like.fits(sizes, parity_distance("a_parity", "b_parity")))
+        return verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), sets, docs, like)
+
+    leaders = meeting.groupBy("gram").agg((-F.max(most_copies)["row"]).alias("member")).join(
+        sets.select(F.col("row").alias("member"), "size", "parity"), "member")
+    nodes = connected_components(compared(
+        side(leaders, "a").join(side(meeting, "b"), "gram").where("a != b")))
+    members, before = meeting.count(), None
+    while True:
+        placed = written(meeting.join(nodes.withColumnRenamed("node", "member"), "member", "left").withColumn(
+            "component", F.coalesce("component", "member")), "placed")
+        crowds = written(placed.groupBy("gram", "component").agg(F.count("*").alias("n"), F.max(most_copies).alias("best")),
+                         "crowds")
+        # Where all are connected, there is nothing left to compare.
+        mixed = crowds.groupBy("gram").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
+                                           F.sum("n").alias("met"), F.sum(F.col("n") * F.col("n")).alias("known"))
+        mixed = written(mixed.where("met * met > known"), "mixed")
+        left = mixed.agg(F.sum(F.expr("(met * met - known) div 2"))).first()[0]
+        if left is None:
+            return nodes
+        placed = placed.join(mixed.select("gram", "main"), "gram")
+        if left <= LEADERS * members or before is not None and 2 * left > before:
+            break
+        before = left
+        leading = crowds.join(mixed.select("gram", "main"), "gram").where("component != main").groupBy(
+            "gram", F.pmod(F.xxhash64("component"), F.lit(LEADERS)).alias("place")).agg(
+            (-F.max(F.struct("n", "best"))["best"]["row"]).alias("member"))
+        leading = placed.join(leading, ["gram", "member"], "left_semi")
+        links = compared(side(leading, "a", "component").join(side(placed, "b", "component"), "gram").where(
+            "a_component != b_component"))
+        nodes = connected_components(nodes.toDF("a", "b").union(links))
+
+    others = side(placed.where("component != main"), "a", "component", "at")
+    every = side(placed, "b", "component", "at", "main")
+    # Similar sets share no earlier n-gram, or they also meet there, where this bound holds.
     after = lambda name: F.col(f"{name}_size") - F.col(f"{name}_at")
     sizes = F.col("a_size") + F.col("b_size")
-    meets_early = like.fits(sizes, sizes - 2 * F.least(after("a"), after("b")))
-    pairs = side("a").where("not a_led").join(side("b"), "gram").where(
-        (F.col("b_led") | (F.col("a") < F.col("b"))) & meets_early & can_link("a", "b"))
-    return led.union(verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                              sets, docs, like))
+    pairs = others.join(every, "gram").where(
+        (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b")))
+        & like.fits(sizes, sizes - 2 * F.least(after("a"), after("b"))))
+    return connected_components(nodes.toDF("a", "b").union(compared(pairs)))
 
 
 def join_similar(docs: DataFrame, like: Similarity = Similarity(), doc_id: str = "doc_id",
@@ -199,7 +243,7 @@ def join_similar(docs: DataFrame, like: Similarity = Similarity(), doc_id: str =
         F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets")
     distinct = written(sets.drop("size", "low", "high").join(groups, "row").withColumn(
         "doc_id", sets["doc_id"]), "distinct-sets")
-    nodes = connected_components(similar_sets(distinct, docs, like))
+    nodes = connect_similar(distinct, docs, like)
     reached = groups.join(nodes.withColumnRenamed("node", "row"), "row", "left").withColumn(
         "component", F.coalesce("component", "row"))
     smallest = written(reached.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")

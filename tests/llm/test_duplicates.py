@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from namehunt.llm import ngram_join
 from namehunt.llm.components import connected_components
 from namehunt.llm.exact_dedup import EqualTexts
 from namehunt.llm.ngram_join import Similarity, join_similar
@@ -52,6 +53,36 @@ def test_components_match_all_pairs(spark, texts, like):
     assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def near_copies(count):
+    """Made up: one text with a few changed words in each copy, so that many pairs are just below 80 %."""
+    draw = random.Random(9)
+    for number in range(count):
+        words = [f"w{i}" for i in range(120)]
+        for at in draw.sample(range(0, 120, 8), 3):
+            words[at] = f"new{draw.randint(0, 1)}"
+        yield number, " ".join(words)
+
+
+def test_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    compared, verify = [], ngram_join.verified
+
+    def counting(pairs, *rest):
+        compared[-1] += pairs.distinct().count()
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "verified", counting)
+    for count in (250, 1000):
+        compared.append(0)
+        docs = spark.createDataFrame(list(near_copies(count)), "doc_id long, text string").repartition(4)
+        found = join_similar(docs).collect()
+        texts = [grams(text, 5) for _, text in near_copies(count)]
+        if count == 250:
+            links = [(a, b) for a, b in combinations(range(count), 2)
+                     if 100 * len(texts[a] & texts[b]) >= 80 * len(texts[a] | texts[b])]
+            assert {r.doc_id: r.component_id for r in found} == smallest_reachable(range(count), links)
+    assert compared[1] <= 6 * compared[0], compared
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x")],
                                  "doc_id long, text string")
