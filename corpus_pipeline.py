@@ -7,6 +7,7 @@ it.  All but the last return documents with their columns unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.llm import byte_bpe, exact_dedup, ngram_join, source_mixing, toxicity
@@ -58,7 +59,11 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Both are null for documents that do not come from files.
     """
-    stored = bool(docs.inputFiles())
+    try:
+        docs.select("_metadata.file_name")
+        stored = True
+    except AnalysisException:
+        stored = False
     order = {"file": F.col("_metadata.file_name") if stored else F.lit(None).cast("string"),
              "row": F.col("_metadata.row_index") if stored else F.lit(None).cast("long")}
     placed = docs.select("doc_id", "source", "text", *(column.alias(name) for name, column in order.items()))

@@ -30,8 +30,11 @@ def one_spaced(text: str | Column) -> Column:
 
 
 def with_names(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Replace the columns ``by`` with an integer name: its place among their distinct sorted values."""
-    names = rows.select(*by).distinct().orderBy(*by).withColumn("name", F.monotonically_increasing_id())
+    """Replace the columns ``by`` with an integer name: its place among their distinct values.
+
+    Those are dealt out by their hash and sorted within each task, so no values are sent to the driver.
+    """
+    names = rows.select(*by).distinct().sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id())
     return rows.join(written(names, "block-names"), by).drop(*by)
 
 

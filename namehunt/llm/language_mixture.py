@@ -15,13 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.llm.byte_text import LOWER, byte_batches, grams
-from namehunt.llm.inputs import read_documents, whole_text
+from namehunt.llm.inputs import read_documents, small_side, whole_text, written
 from namehunt.session import ship_package
 
 GRAM_SIZE, GRAM_BITS = 3, 16
 #: Learned from about so many documents of each language, none longer than so many characters.
 SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 800, 20_000
-MAX_LANGUAGES = 200
 #: A further language must raise the log-likelihood by this many times the logarithm of the number of n-grams.
 PENALTY = 6.0
 UNKNOWN = "und"
@@ -46,26 +45,32 @@ def learn_languages(texts: Iterable[str], langs: Iterable[str]) -> dict[str, np.
     return {lang: own / own.sum() for lang, own in sorted(counts.items())}
 
 
-def proportions(likelihoods: np.ndarray, steps: int = 60) -> tuple[np.ndarray, float]:
-    """The mixture of the rows that makes the columns likeliest, and its log-likelihood."""
+def proportions(likelihoods: np.ndarray, counts: np.ndarray | None = None,
+                steps: int = 60) -> tuple[np.ndarray, float]:
+    """The mixture of the rows that makes the columns likeliest, and its log-likelihood.
+
+    ``counts`` says how often each column was met, by default once.
+    """
+    counts = np.ones(likelihoods.shape[1]) if counts is None else counts
     shares = np.full(len(likelihoods), 1 / len(likelihoods))
     for _ in range(steps):
         before, parts = shares, shares[:, None] * likelihoods
-        shares = (parts / parts.sum(0)).mean(1)
+        shares = (parts / parts.sum(0)) @ counts / counts.sum()
         if np.abs(shares - before).max() < 1e-4:
             break
-    return shares, float(np.log(shares @ likelihoods).sum())
+    return shares, float(np.log(shares @ likelihoods) @ counts)
 
 
-def choose_languages(likelihoods: np.ndarray, first: int) -> dict[int, float]:
+def choose_languages(likelihoods: np.ndarray, first: int, counts: np.ndarray | None = None) -> dict[int, float]:
     """Add languages to the ``first`` one while each is worth the penalty; return the proportions."""
-    chosen, shares, total = [first], np.ones(1), float(np.log(likelihoods[first]).sum())
-    size = likelihoods.shape[1]
+    counts = np.ones(likelihoods.shape[1]) if counts is None else counts
+    chosen, shares, total = [first], np.ones(1), float(np.log(likelihoods[first]) @ counts)
+    size = counts.sum()
     penalty = PENALTY * np.log(size + 1)
     while len(chosen) < len(likelihoods):
         # No mixture gains more than the logarithm of the largest mean ratio for each n-gram.
-        gains = size * np.log((likelihoods / (shares @ likelihoods[chosen])).mean(1))
-        trials = [(*proportions(likelihoods[[*chosen, other]]), other)
+        gains = size * np.log((likelihoods / (shares @ likelihoods[chosen])) @ counts / size)
+        trials = [(*proportions(likelihoods[[*chosen, other]], counts), other)
                   for other in np.flatnonzero(gains > penalty) if other not in chosen]
         if not trials:
             break
@@ -79,15 +84,15 @@ def choose_languages(likelihoods: np.ndarray, first: int) -> dict[int, float]:
 def predict(texts: list[str], model: dict[str, np.ndarray]) -> Iterator[tuple[str, float, dict[str, float]]]:
     """The main language of each text, its share, and the shares of all its languages."""
     langs, table = list(model), np.array(list(model.values()))
-    letters = iter(texts)
+    letters, logarithms = iter(texts), np.log(table)
     for codes, begin, end in gram_ranges(texts):
-        sums = np.array([np.r_[0, np.cumsum(np.log(own)[codes])] for own in table])
-        best = (sums[:, end] - sums[:, begin]).argmax(0) if len(langs) else np.zeros(len(begin), int)
-        for a, b, first in zip(begin, end, best):
+        for a, b in zip(begin, end):
             if not any(map(str.isalpha, next(letters))) or not langs:
                 yield UNKNOWN, 0.0, {}
                 continue
-            shares = choose_languages(table[:, codes[a:b]], int(first))
+            # However long a text is, it has at most 2 ** GRAM_BITS different n-grams.
+            own, counts = np.unique(codes[a:b], return_counts=True)
+            shares = choose_languages(table[:, own], int((logarithms[:, own] @ counts).argmax()), counts)
             main = max(shares, key=lambda i: shares[i])
             yield langs[main], min(1.0, float(shares[main])), {langs[i]: float(s) for i, s in shares.items()}
 
@@ -100,15 +105,9 @@ def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2):
 def training_sample(docs: DataFrame) -> pd.DataFrame:
     """About as many documents of each language, chosen by a hash of their ids."""
     usable = docs.where(F.col("lang").isNotNull() & ~held_out())
-    counts = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    rates = {lang: min(1.0, SAMPLE_PER_LANGUAGE / n) for lang, n in counts}
-    if not rates:
-        return pd.DataFrame({"text": [], "lang": []})
-    rate = F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))[F.col("lang")]
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < rate * (1 << 20)
-    texts = usable.where(drawn).select("text", "lang").where(F.length("text").between(1, SAMPLE_CHARS))
+    rates = usable.groupBy("lang").agg((SAMPLE_PER_LANGUAGE / F.count("*")).alias("rate"))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < F.col("rate") * (1 << 20)
+    texts = usable.join(small_side(written(rates, "language-rates")), "lang").where(drawn).select("text", "lang").where(F.length("text").between(1, SAMPLE_CHARS))
     return texts.orderBy("lang", "text").toPandas()
 
 
@@ -116,7 +115,9 @@ def identify_languages(docs: DataFrame, text: str = "text", prediction: str = "l
     """Add a struct with the main language of each whole text, its share, and all proportions.
 
     The languages are learned from the rows with a ``lang`` that are not held out.
-    A null text, or one without a letter, is of unknown language with score 0.
+    A null text, or one without a letter, is of unknown language with score 0.  Texts are
+    read whole; long ones take no more memory than their different n-grams.  What is
+    learned takes half a megabyte for each language.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -23,13 +23,15 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from namehunt.llm.inputs import fresh_name, read_documents
+from namehunt.llm.inputs import read_documents
 
 #: Target weights are whole shares of a frame of about this many slots.
 FRAME_SLOTS = 1000
 BLOCK_DOCS = 16
-#: Weights are given for sources, not for documents or hosts: the plan of frames is sent to all executors.
+#: The plan of frames is sent to all executors, so beyond so many sources the smallest are mixed as one.
 MAX_SOURCES = 1000
+#: Stands for all of them; the names of others begin with "=".
+REST = "*"
 #: Documents of a source are numbered in groups of about this size.
 GROUP_DOCS = 2048
 
@@ -89,34 +91,40 @@ def mix(docs: DataFrame, weights: dict[str, int] | None = None, block_docs: int
     ``weights`` maps sources to shares, about FRAME_SLOTS in total; by default they
     are tempered by size.  Sources without a weight get one share, and a null source
     counts as the source with the empty name.  Within a source the order is a hash
-    of the ids; rows with equal ids may take each other's place.
+    of the rows; equal rows may take each other's place.  Beyond MAX_SOURCES sources,
+    those without a weight of their own are joined, smallest first, and get one share together.
     """
-    name, draw, group = (fresh_name(docs, c) for c in ("source_name", "draw", "source_group"))
-    named = docs.withColumn(name, F.coalesce(F.col(source).cast("string"), F.lit("")))
-    counts = {r[0]: r[1] for r in named.groupBy(name).count().limit(MAX_SOURCES + 1).collect()}
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources")
-    shares = {s: 1 for s in counts} | (tempered_weights(counts) if weights is None else weights)
+    # The documents stay in a column of their own, so their names cannot clash with those used here.
+    key = F.concat(F.lit("="), F.coalesce(F.col(source).cast("string"), F.lit("")))
+    chosen = {f"={s}": share for s, share in (weights or {}).items()}
+    sizes = docs.groupBy(key.alias("name")).count()
+    largest = sizes.orderBy(F.col("name").isin(*chosen).desc(), F.desc("count"), "name").limit(MAX_SOURCES)
+    counts = dict(largest.collect())
+    name = key
+    if len(counts) == MAX_SOURCES and (rest := docs.count() - sum(counts.values())):
+        name, counts[REST] = F.when(key.isin(*counts), key).otherwise(REST), rest
+    shares = {s: 1 for s in counts} | (tempered_weights(counts) if weights is None else chosen)
     frames = plan_frames({s: -(-n // block_docs) for s, n in counts.items()}, shares)
     rows = [{"name": s, "groups": -(-n // GROUP_DOCS), "frames": frames[s]} for s, n in counts.items()]
     plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), PLAN_SCHEMA)))
-    plan = F.broadcast(plan.select(F.col("name").alias(name), F.struct("groups", "frames").alias("_plan")))
-
-    drawn = named.join(plan, name).withColumn(draw, F.xxhash64(F.lit("mix"), F.col(doc_id))) \
-        .withColumn(group, F.pmod(draw, "_plan.groups"))
-    earlier = Window.partitionBy(name).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = drawn.groupBy(name, group).agg(F.count("*").alias("_size"))
-    firsts = sizes.select(name, group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
-    nth = F.row_number().over(Window.partitionBy(name, group).orderBy(draw, doc_id)) - 1
-    numbered = drawn.withColumn("_nth", nth).join(firsts, [name, group]) \
-        .withColumn("_nth", F.col("_nth") + F.col("_first")) \
-        .withColumn("_block", F.floor(F.col("_nth") / block_docs))
-    run = F.filter("_plan.frames", lambda f: (f.first_block <= F.col("_block")) & (F.col("_block") < f.end_block))[0]
-    numbered = numbered.withColumn("_run", run).withColumn("_block", F.col("_block") - F.col("_run.first_block"))
-    frame = F.floor(F.col("_block") / F.size("_run.slots"))
-    at = F.get("_run.slots", (F.col("_block") % F.size("_run.slots")).cast("int"))
-    return numbered.select(*docs.columns, (F.col("_run.first_slot") + frame * F.col("_run.length") + at).alias(slot),
-                           (F.col("_nth") % block_docs).cast("int").alias(place))
+
+    # Hashing all plain columns tells rows apart whose ids are missing or repeated.
+    plain = [F.col(c) for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    drawn = docs.select(F.struct(*docs.columns).alias("doc"), name.alias("name"), F.col(doc_id).alias("id"),
+                        F.xxhash64(F.lit("mix"), *plain).alias("draw")).join(F.broadcast(plan), "name") \
+        .withColumn("group", F.pmod("draw", "groups"))
+    earlier = Window.partitionBy("name").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = drawn.groupBy("name", "group").agg(F.count("*").alias("size")).select(
+        "name", "group", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"))
+    nth = F.row_number().over(Window.partitionBy("name", "group").orderBy("draw", "id")) - 1
+    numbered = drawn.withColumn("nth", nth).join(firsts, ["name", "group"]) \
+        .withColumn("nth", F.col("nth") + F.col("first")).withColumn("block", F.floor(F.col("nth") / block_docs))
+    run = F.filter("frames", lambda f: (f.first_block <= F.col("block")) & (F.col("block") < f.end_block))[0]
+    numbered = numbered.withColumn("run", run).withColumn("block", F.col("block") - F.col("run.first_block"))
+    frame = F.floor(F.col("block") / F.size("run.slots"))
+    at = F.get("run.slots", (F.col("block") % F.size("run.slots")).cast("int"))
+    return numbered.select("doc.*", (F.col("run.first_slot") + frame * F.col("run.length") + at).alias(slot),
+                           (F.col("nth") % block_docs).cast("int").alias(place))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

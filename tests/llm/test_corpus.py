@@ -40,6 +40,18 @@ def test_plans_use_every_block_once():
         assert sorted(taken) == list(range(sum(blocks.values())))
 
 
+def test_names_of_columns_and_many_sources_do_no_harm(spark):
+    # Made up: more sources than are planned one by one, and names that the operator might use itself.
+    rows = [(i if i % 5 else None, f"s{i % 1101}", i, {"a": i}) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, nth int, run map<string, int>") \
+        .withColumn("block", F.lit("own")).withColumn("name", F.lit("own")).withColumn("frames", F.lit("own"))
+    mixed = mix(docs, {"s7": 5, "s8": 5}, block_docs=2)
+    assert mixed.columns == [*docs.columns, "slot", "place"]
+    found = mixed.collect()
+    assert sorted(r.nth for r in found) == list(range(3000)) and {(r.block, r.name, r.frames) for r in found} == {("own",) * 3}
+    assert len({(r.slot, r.place) for r in found}) == 3000
+
+
 def test_mixed_documents_follow_the_weights(spark):
     rows = [(i, "big" if i % 10 else "small") for i in range(3000)] + [(5000, None), (5001, ""), (None, "small")]
     docs = spark.createDataFrame(rows, "doc_id long, source string").withColumn("slot", F.lit("own"))

@@ -72,6 +72,21 @@ def test_toxicity_without_labels_finds_nothing(labelled):
     assert score_toxicity(docs.where("false"), labels).count() == 0
 
 
+def test_any_number_of_languages_can_be_learned(spark):
+    # Made up: 201 languages, each with letters of its own.
+    rows = [(i, " ".join(chr(0x4E00 + 9 * (i % 201) + (i + k) % 9) * 2 for k in range(30)), f"l{i % 201}") for i in range(1608)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sum(r.languages.lang_pred == r.lang for r in found) >= 0.99 * len(found)
+
+
+def test_proportions_match_a_search_over_all_mixtures():
+    likelihoods, counts = np.array([[0.5, 0.3, 0.2], [0.1, 0.2, 0.7]]), np.array([30, 20, 40])
+    shares, total = proportions(likelihoods, counts)
+    tried = np.linspace(0, 1, 2001)[:, None]
+    sums = np.log(tried * likelihoods[0] + (1 - tried) * likelihoods[1]) @ counts
+    assert abs(shares[0] - tried[sums.argmax(), 0]) < 0.01 and abs(total - sums.max()) < 0.01
+
+
 def test_cells_come_in_order_of_summed_distance():
     draw = np.random.default_rng(2)
     first, second, sizes = draw.random(7), draw.random(5), draw.integers(0, 4, (7, 5))
