@@ -22,6 +22,8 @@ from namehunt.llm.known_pieces import KnownWords, load_pieces
 from namehunt.session import ship_package
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
+#: So many documents are cut at a time.
+TOGETHER = 1024
 #: Pieces of one length are numbered below this.
 MOST_PIECES = 1 << 40
 
@@ -113,7 +115,7 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, length: int, end_id: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = load_pieces(vocabulary.value, KnownWords)
-        for batch in batches:
+        for batch in (b.iloc[at:at + TOGETHER] for b in batches for at in range(0, len(b), TOGETHER)):
             rows = []
             for doc, ids in zip(batch["doc_id"].astype(object), known.encode(batch["text"].tolist())):
                 ids = np.concatenate([ids, last])
@@ -181,4 +183,5 @@ def document_packing(spark: SparkSession, folder: str, length: int = 2048, end_i
     """Where each piece of each document is packed, with the CRC-32 of its ids."""
     pieces = cut_documents(read_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), length, end_id)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return place_pieces(pieces, length)
+    # Stored first, so that no task runs two Python workers at once.
+    return place_pieces(written(pieces, "pieces"), length)
