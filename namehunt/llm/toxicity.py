@@ -75,12 +75,21 @@ class Passages:
 
     def logits(self, word_scores: np.ndarray) -> np.ndarray:
         """The mean score of each passage's words; 0 without words."""
-        total = np.r_[0, np.cumsum(word_scores, dtype=np.float64)]
+        total = np.zeros(len(word_scores) + 1)
+        np.cumsum(word_scores, out=total[1:])
         return (total[self.end] - total[self.begin]) / np.maximum(1, self.end - self.begin)
 
 
+def _sums(places: np.ndarray, values: np.ndarray, chosen: np.ndarray, length: int, step: int = 1 << 20) -> np.ndarray:
+    """Add ``values[chosen]`` up by their ``places``, some at a time to save memory."""
+    total = np.zeros(length)
+    for at in range(0, len(places), step):
+        total += np.bincount(places[at:at + step], values[chosen[at:at + step]], length)
+    return total
+
+
 def _score_words(table: np.ndarray, hashes: np.ndarray, owners: np.ndarray, size: np.ndarray) -> np.ndarray:
-    return np.bincount(owners, table[hashes], len(size)) / np.maximum(1, size)
+    return _sums(owners, table, hashes, len(size)) / np.maximum(1, size)
 
 
 def score_texts(texts: Iterable[str], table: np.ndarray, bias: float) -> Iterator[np.ndarray]:
@@ -111,7 +120,10 @@ def _distinct_words(texts: Iterable[str]) -> tuple[np.ndarray, ...]:
         owners.append(new[own[kept]])
         words.append(number[same])
         firsts.append(first[1:] + firsts[-1][-1])
-    hashes, owners, words, firsts = map(np.concatenate, (hashes, owners, words, firsts))
+    # One after another, so that at most one of them is there twice.
+    hashes = np.concatenate(hashes)
+    owners = np.concatenate(owners)
+    words, firsts = np.concatenate(words), np.concatenate(firsts)
     return hashes, owners, np.bincount(owners, minlength=len(numbers)), words, firsts
 
 
@@ -138,8 +150,10 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 50, seed: int = 7) -
         slope = np.zeros(len(words) + 1)
         if step <= steps // 4:
             begin, end = first[:-1], first[1:]
-            total = np.r_[0, np.cumsum(scores)]
+            total = np.zeros(len(scores) + 1)
+            np.cumsum(scores, out=total[1:])
             logits = (total[end] - total[begin]) / np.maximum(1, text_words)
+            del total
         else:
             logits = passages.logits(scores)
             highest = np.maximum.reduceat(logits, passages.text_first)
@@ -151,8 +165,9 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 50, seed: int = 7) -
         error /= len(error)
         np.add.at(slope, begin, error / np.maximum(1, end - begin))
         np.add.at(slope, end, -error / np.maximum(1, end - begin))
-        by_word = np.bincount(words, np.cumsum(slope)[:-1], len(size)) / np.maximum(1, size)
-        by_gram = np.bincount(hashes, by_word[owners], 1 << GRAM_BITS).astype(np.float32)
+        del scores
+        by_word = np.bincount(words, np.cumsum(slope, out=slope)[:-1], len(size)) / np.maximum(1, size)
+        by_gram = _sums(hashes, by_word, owners, 1 << GRAM_BITS).astype(np.float32)
         to_weights = vectors.T @ by_gram
         gradients = [by_gram[:, None] * towards.astype(np.float32), np.stack([-to_weights, to_weights], 1),
                      np.array([-error.sum(), error.sum()])]
