@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.llm import byte_bpe, exact_dedup, ngram_join, source_mixing, toxicity
-from namehunt.llm.inputs import fresh_name, read_documents, tokenizer_file, written
+from namehunt.llm.inputs import fresh_name, numbered_rows, read_documents, tokenizer_file, written
 from namehunt.sources.tables import table_path
 
 
@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     One without an id stays only if no document of the group has any.
     """
     row = fresh_name(docs, "row")
-    # Ids can be repeated or missing, so rows are told apart by a number that is stored with them.
-    docs = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    # Ids can be repeated or missing, so rows are told apart by a number of their own.
+    docs = numbered_rows(docs, row)
     groups = ngram_join.join_similar(docs, ngram_join.Similarity(words=5, percent=80), doc_id=row)
     linked = written(groups.where("doc_id != component_id").select(F.col("doc_id").alias(row), "component_id"), "linked")
     members = linked.union(linked.select("component_id", "component_id").distinct()).join(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from namehunt.session import run_folder, ship_package
 from namehunt.sources.tables import table_path
@@ -57,6 +58,22 @@ def small_side(table: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= most else table
 
 
+def numbered_rows(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` with column ``row``: a number for each row that stays the same whenever they are read.
+
+    Rows of files are numbered by their file and their place in it.  Others are stored first.
+    """
+    try:
+        files = docs.select("_metadata.file_path").distinct()
+    except AnalysisException:
+        return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    # One short row for each file, so a single window over them stays small.
+    files = small_side(written(files.withColumn("file", F.row_number().over(Window.orderBy("file_path"))), "files"))
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("_metadata.file_path").alias("file_path"),
+                         F.col("_metadata.row_index").alias("place"))
+    return placed.join(files, "file_path").select("doc.*", (F.col("file") * (1 << 40) + F.col("place")).alias(row))
+
+
 def fresh_name(df: DataFrame, wanted: str) -> str:
     """A column name that ``df`` does not use yet, whatever the case of its letters."""
     taken = {c.lower() for c in df.columns}
