@@ -63,8 +63,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+#: Rows sent to a Python worker at a time.  Texts can be long, so Spark's default of 10,000 takes much memory.
+BATCH_ROWS = 2048
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package importable by Python workers, once per application, and keep their batches small.
 
     Installed copies (under site-packages) are left alone; a source checkout
     is zipped and added with ``addPyFile``, as ``--py-files`` would do.
@@ -73,6 +77,9 @@ def ship_package(spark: SparkSession) -> None:
 
     import namehunt
 
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
     sc = spark.sparkContext
     app = sc.applicationId
     pkg_dir = os.path.dirname(os.path.abspath(namehunt.__file__))
