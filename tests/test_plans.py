@@ -17,10 +17,16 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_messages_parsed_once(p):
+    """One parser for all messages; three more stand behind a condition, each for a kind of damaged message."""
+    assert p.count("from_json(StructField(m,ArrayType(StructType(StructField(page,IntegerType") == 1
+    assert p.count("from_json(") == 4 and "CASE WHEN isnull(_p#" in p
+
+
 def test_ingest_parses_once_without_python(spark, data_dir):
     topic = read_table(spark, os.path.join(data_dir, "sf0.01"), "rank_topic")
     p = plan(E.topic_candidates(topic))
-    assert p.count("from_json(") == 1
+    assert_messages_parsed_once(p)
     assert not any(node in p for node in PYTHON_NODES)
     assert "ReadSchema: struct<value:binary>" in p
 
@@ -28,7 +34,7 @@ def test_ingest_parses_once_without_python(spark, data_dir):
 @pytest.mark.parametrize("job", [crawl_jobs.crawl_coverage, crawl_jobs.duplicate_messages, topic_jobs.short_pages,
                                  topic_jobs.rank_position_check, entry_reports.approx_distinct_names])
 def test_audits_parse_each_message_once(spark, data_dir, job):
-    assert plan(job(spark, os.path.join(data_dir, "sf0.01"))).count("from_json(") == 1
+    assert_messages_parsed_once(plan(job(spark, os.path.join(data_dir, "sf0.01"))))
 
 
 def test_open_syllable_filter_is_native(spark, data_dir):
