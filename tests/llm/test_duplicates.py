@@ -5,8 +5,9 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from namehunt.llm import ngram_join
+from namehunt.llm import exact_dedup, ngram_join
 from namehunt.llm.components import connected_components
 from namehunt.llm.exact_dedup import EqualTexts
 from namehunt.llm.ngram_join import Similarity, join_similar
@@ -120,6 +121,14 @@ def test_equal_texts_by_block_names(spark):
         assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+def test_blocks_that_share_a_hash_keep_their_own_names(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "block_hash", lambda block: F.xxhash64(F.char_length(block)))
+    texts = ["abc", "abd", "abc", "a", "abcabd", "abdabc", "abcabd", "abcab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.keep_id for r in EqualTexts(docs, block_chars=3).classes().collect()}
+    assert found == {i: texts.index(text) for i, text in enumerate(texts)}
+
+
 def test_equal_rows_keep_one(spark):
     docs = spark.createDataFrame([(3, "a"), (3, "a"), (None, "a"), (None, "b"), (None, "b")], "doc_id long, text string")
     equal = EqualTexts(docs)
