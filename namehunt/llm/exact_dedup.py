@@ -72,8 +72,11 @@ def name_texts(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     blocks = F.when(F.char_length("text") <= block_chars, F.array("text")).otherwise(cut)
-    level = written(with_block_names(texts.select("row", "id", blocks.alias("cut")).select(
-        "row", "id", F.size("cut").alias("blocks"), F.posexplode("cut").alias("at", "block"))), "names")
+    # Counted before they are taken apart; else each block would carry all blocks of its text along.
+    # No text is without blocks; the outer form spares Spark a filter for that, which would cut the texts twice.
+    counted = texts.select("row", "id", blocks.alias("cut")).select("row", "id", "cut", F.size("cut").alias("blocks"))
+    placed = counted.select("row", "id", "blocks", F.posexplode_outer("cut").alias("at", "block"))
+    level = written(with_block_names(placed), "names")
     longest = level.agg(F.max("blocks")).first()[0] or 0
     named, height = [], 0
     while True:
