@@ -10,9 +10,11 @@ from pyspark.sql import Column, functions as F
 
 SYLLABLE_FIRST = 0xAC00
 SYLLABLE_LAST = 0xD7A3
+INITIALS = 19
+VOWELS = 21
+#: The absent final consonant is one of them.
 FINALS = 28
-#: 19 initial consonants times 21 vowels give 399 open syllables.
-OPEN_SYLLABLE_COUNT = 19 * 21
+OPEN_SYLLABLE_COUNT = INITIALS * VOWELS
 
 
 def open_syllables() -> str:

@@ -17,7 +17,7 @@ from namehunt.operators import candidates as C
 from namehunt.operators import reports as R
 from namehunt.operators import scoring as S
 from namehunt.operators.name_classifier import WEIGHTS, load_classifier
-from namehunt.plans import entry_reports, fetch_jobs, topic_jobs
+from namehunt.plans import character_jobs, entry_reports, fetch_jobs, report_jobs, topic_jobs
 from namehunt.plans.score_table import learn_classifier
 from namehunt.schemas import CANDIDATE, SCORED_CANDIDATE, TOPIC_RECORD
 from namehunt.session import build_session, checkpoint_dir, run_folder
@@ -88,10 +88,13 @@ def plan(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
     return publish_report(fetch_jobs.missing_requests(fetches), output)
 
 
+def _exports(spark: SparkSession, inputs: list[str]) -> DataFrame:
+    return reduce(DataFrame.union, (read_table(spark, folder, "cohort_exports") for folder in inputs))
+
+
 def learn(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
     """Learn from scored exports which names high-level players prefer; the score job can use the result."""
-    exports = reduce(DataFrame.union, (read_table(spark, folder, "cohort_exports") for folder in inputs))
-    if not learn_classifier(exports, output):
+    if not learn_classifier(_exports(spark, inputs), output):
         raise ValueError("learning needs names of both the high and the low cohort")
     return _current(spark, output, WEIGHTS)
 
@@ -123,6 +126,18 @@ def recommend(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
     return publish_report(R.seeded_sample(R.filter_score(reduce(DataFrame.union, tables), 0.95), 50, 42), output)
 
 
+def shortlist(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
+    """For each world, the best-scored names that will be released there."""
+    records = reduce(DataFrame.unionByName, (read_table(spark, folder, "rank_topic") for folder in inputs))
+    names = character_jobs.shortlists(records, _exports(spark, inputs))
+    return publish_report(names, output, [F.col("world_name"), F.col("place")])
+
+
+def alternatives(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
+    """Low-level names that differ in a single sound from a high-level player's name."""
+    return publish_report(report_jobs.name_alternatives(_exports(spark, inputs)), output)
+
+
 def run_all(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
     """All jobs in turn, each with its own folder below ``output``; returns what was written.
 
@@ -143,7 +158,8 @@ def run_all(spark: SparkSession, inputs: list[str], output: str) -> DataFrame:
 
 
 JOBS = {"collect": collect, "ingest": ingest, "score": score, "open-syllables": open_syllables,
-        "histograms": histograms, "recommend": recommend, "all": run_all, "plan": plan, "learn": learn}
+        "histograms": histograms, "recommend": recommend, "all": run_all, "plan": plan, "learn": learn,
+        "shortlist": shortlist, "alternatives": alternatives}
 
 
 def run_all_jobs(spark: SparkSession, base_dir: str) -> DataFrame:

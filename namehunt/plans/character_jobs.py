@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from namehunt.functions.names import has_length
 from namehunt.operators import entries as E
 from namehunt.operators.scoring import materialize
+from namehunt.plans._reference_sql import USABLE
 from namehunt.plans.crawl_jobs import dated_records
+from namehunt.plans.score_table import exported_scores
 from namehunt.schemas import ENTRY_FIELD_NAMES, entry_schema
 from namehunt.session import run_folder
 from namehunt.sources.tables import read_table
@@ -88,6 +90,29 @@ def preferred_candidates(spark: SparkSession, base_dir: str, max_level: int = MA
         F.array_max(F.transform(others, lambda c: c["level"])).alias("top_level"))
 
 
+def shortlists(records: DataFrame, exports: DataFrame, size: int = 50, threshold: float = 0.95,
+               max_level: int = MAX_LEVEL) -> DataFrame:
+    """For each world, the ``size`` best-scored two-character names that its low-level characters hold.
+
+    A character's level is that of the last day on which it was seen, and a name's score
+    the best that was exported for the low cohort.  Equal scores are ordered by name.
+    """
+    rows = _seen(records, ["character_level"]).where(has_length(F.col("character_name"), 2))
+    current = rows.groupBy(*CHARACTER).agg(F.max(F.struct("day", "character_level")).alias("last"))
+    scores = exported_scores(exports.where(F.col("score") >= threshold)).withColumnRenamed("name", "character_name")
+    best_first = Window.partitionBy("world_name").orderBy(F.desc("score"), "character_name")
+    # Spark cuts each task's rows of a world to this size before it brings them together.
+    return (current.where(F.col("last.character_level") <= max_level).join(scores, "character_name")
+            .withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= size)
+            .select("world_name", "place", "character_name", F.col("last.character_level").alias("level"),
+                    F.col("last.day").alias("last_day"), "score"))
+
+
+def world_shortlists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 best-scored names of each world that low-level characters hold and will release."""
+    return shortlists(read_table(spark, base_dir, "rank_topic"), read_table(spark, base_dir, "cohort_exports"))
+
+
 def name_preference(spark: SparkSession, base_dir: str, max_level: int = MAX_LEVEL,
                     high_level: int = HIGH_LEVEL) -> DataFrame:
     """How much high-level players prefer the two characters of each low-level name.
@@ -149,6 +174,15 @@ SELECT l.world_name, l.character_name, l.level, count(*) AS high_worlds, max(h.l
 FROM now l JOIN now h ON h.character_name = l.character_name AND h.world_name <> l.world_name AND h.level >= 250
 WHERE l.level <= 61 GROUP BY ALL"""
 
+WORLD_SHORTLISTS_SQL = _SEEN + f""", now AS (
+  SELECT world_name, character_name, max((day, level)) AS last FROM seen WHERE length(character_name) = 2 GROUP BY ALL
+), scores AS (
+  SELECT name, max(score) AS score FROM cohort_exports WHERE cohort = 'low' AND {USABLE} GROUP BY name
+)
+SELECT world_name, row_number() OVER (PARTITION BY world_name ORDER BY score DESC, character_name) AS place,
+  character_name, last[2] AS level, last[1] AS last_day, score
+FROM now JOIN scores ON name = character_name WHERE last[2] <= 61 AND score >= 0.95 QUALIFY place <= 50"""
+
 NAME_PREFERENCE_SQL = TOPIC_DECODE_SQL + """, names AS (
   SELECT character_name AS name, coalesce(bool_or(character_level >= 250), false) AS high,
     coalesce(bool_or(character_level <= 61), false) AS low

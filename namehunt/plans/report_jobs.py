@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from namehunt.operators import reports as R
+from namehunt.operators.similar_names import one_sound_apart
 from namehunt.schemas import COHORT_EXPORT
 from namehunt.session import run_folder
 from namehunt.sources.files import publish, read_csv
@@ -73,6 +74,16 @@ def recommend_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend(_exports(spark, base_dir), run_folder(spark, "recommend_names"))
 
 
+def name_alternatives(exports: DataFrame) -> DataFrame:
+    """Low-level names that differ in a single sound from a name that a high-level player bears."""
+    return one_sound_apart(_cohort(exports, "low"), _cohort(exports, "high"))
+
+
+def similar_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alternatives to taken favourites among the exported names."""
+    return name_alternatives(_exports(spark, base_dir))
+
+
 def score_extremes(spark: SparkSession, base_dir: str, cohort: str = "low", k: int = 11) -> DataFrame:
     """The k highest- and k lowest-scoring distinct names of a cohort."""
     return R.score_extremes(_cohort(_exports(spark, base_dir), cohort), k)
@@ -115,6 +126,15 @@ SCORE_EXTREMES_SQL = (
     " FROM p QUALIFY rank <= 11"
     " UNION ALL SELECT 'low', CAST(row_number() OVER (ORDER BY score, name) AS INTEGER), name, score FROM p"
     " QUALIFY row_number() OVER (ORDER BY score, name) <= 11")
+SIMILAR_NAMES_SQL = """
+WITH syllables AS (
+  SELECT DISTINCT cohort, name, unicode(name[1]) - 44032 AS a, unicode(name[2]) - 44032 AS b
+  FROM cohort_exports WHERE regexp_full_match(name, '[가-힣]{2}')
+), sounds AS (
+  SELECT cohort, name, [a // 588, a // 28 % 21, a % 28, b // 588, b // 28 % 21, b % 28] AS s FROM syllables
+)
+SELECT l.name, h.name AS similar_to FROM sounds l JOIN sounds h ON l.cohort = 'low' AND h.cohort = 'high'
+WHERE len(list_filter(list_zip(l.s, h.s), lambda p: p[1] <> p[2])) = 1"""
 COHORT_CSV_ROUNDTRIP_SQL = "SELECT cohort, name, page, level, score FROM cohort_exports"
 COMPARE_COHORTS_SQL = (
     "WITH s AS (SELECT DISTINCT cohort, name, score + 0.0 AS score FROM cohort_exports"

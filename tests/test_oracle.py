@@ -39,6 +39,7 @@ CASES = [
     (character_jobs.release_watch, character_jobs.RELEASE_WATCH_SQL),
     (character_jobs.preferred_candidates, character_jobs.PREFERRED_CANDIDATES_SQL),
     (character_jobs.name_preference, character_jobs.NAME_PREFERENCE_SQL),
+    (character_jobs.world_shortlists, character_jobs.WORLD_SHORTLISTS_SQL),
     (entry_reports.top_repeated_names, entry_reports.TOP_REPEATED_NAMES_SQL),
     (entry_reports.approx_name_frequencies, entry_reports.APPROX_NAME_FREQUENCIES_SQL),
     (entry_reports.name_script_counts, entry_reports.NAME_SCRIPT_COUNTS_SQL),
@@ -70,6 +71,7 @@ CASES = [
     (report_jobs.compare_cohorts, report_jobs.COMPARE_COHORTS_SQL),
     (report_jobs.filter_score, report_jobs.FILTER_SCORE_SQL),
     (report_jobs.recommend_names, report_jobs.RECOMMEND_NAMES_SQL),
+    (report_jobs.similar_names, report_jobs.SIMILAR_NAMES_SQL),
     (report_jobs.score_extremes, report_jobs.SCORE_EXTREMES_SQL),
     (report_jobs.cohort_csv_roundtrip, report_jobs.COHORT_CSV_ROUNDTRIP_SQL),
 ]
