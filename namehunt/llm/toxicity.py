@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType
 
-from namehunt.llm.byte_text import LOWER, byte_batches, grams
+from namehunt.llm.byte_text import BATCH_BYTES, LOWER, byte_batches, grams
 from namehunt.llm.inputs import read_documents, whole_text
 from namehunt.session import ship_package
 from namehunt.sources.tables import table_path
@@ -30,18 +30,20 @@ SAMPLE_PER_LABEL, SAMPLE_CHARS = {0: 4000, 1: 2000}, 20_000
 #: N-grams of these many bytes, hashed to so many bits, with vectors of so many numbers.
 GRAM_SIZES, GRAM_BITS, DIMENSIONS = (3, 4, 5), 18, 8
 PASSAGE_WORDS = 6
+#: Texts are scored about so many bytes at a time, because their n-grams take about 90 times as much memory.
+SCORED_BYTES = 1 << 16
 
 #: 0 for what separates words: white space and common punctuation.
 _LETTER = LOWER.copy()
 _LETTER[[*range(33), *b'.,;:!?"()[]{}|/', 127]] = 0
 
 
-def word_grams(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def word_grams(texts: Iterable[str], most: int = BATCH_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each batch of texts: the hashed n-grams, the word of each, and the first word of each text.
 
     An n-gram may take in the space on one side of its word, but not two words.
     """
-    for data, starts in byte_batches(texts):
+    for data, starts in byte_batches(texts, most):
         data = _LETTER[data]
         inside = data > 0
         begins = inside[1:] & ~inside[:-1]
@@ -94,7 +96,7 @@ def _score_words(table: np.ndarray, hashes: np.ndarray, owners: np.ndarray, size
 
 def score_texts(texts: Iterable[str], table: np.ndarray, bias: float) -> Iterator[np.ndarray]:
     """The probability of the toxic label for each text, in batches."""
-    for hashes, owners, first in word_grams(texts):
+    for hashes, owners, first in word_grams(texts, SCORED_BYTES):
         size = np.bincount(owners, minlength=first[-1])
         passages = Passages(first)
         logits = passages.logits(_score_words(table, hashes, owners, size)) + bias

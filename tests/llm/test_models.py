@@ -1,12 +1,13 @@
 """Learned operators by held-out accuracy, and nearest neighbours by recall, over small made-up tables."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from namehunt.llm.language_mixture import UNKNOWN, choose_languages, identify_languages, proportions
-from namehunt.llm.toxicity import score_toxicity
+from namehunt.llm.toxicity import GRAM_BITS, score_texts, score_toxicity
 from namehunt.llm.vector_search import nearest, nearest_cells
 from pyspark.sql import functions as F
 
@@ -72,6 +73,20 @@ def test_toxicity_without_labels_finds_nothing(labelled):
     assert score_toxicity(docs.where("false"), labels).count() == 0
 
 
+def test_scoring_many_texts_takes_little_memory():
+    draw, table = random.Random(6), np.random.default_rng(6).normal(0, 1, 1 << GRAM_BITS).astype(np.float32)
+    texts = [prose(draw, "aa", draw.randint(0, 400)) for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        scores = np.concatenate(list(score_texts(texts, table, 0.5)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 << 20
+    alone = [next(score_texts([text], table, 0.5))[0] for text in texts[:200]]
+    assert len(scores) == len(texts) and np.allclose(scores[:200], alone, rtol=0, atol=1e-9)
+
+
 def test_any_number_of_languages_can_be_learned(spark):
     # Made up: 201 languages, each with letters of its own.
     rows = [(i, " ".join(chr(0x4E00 + 9 * (i % 201) + (i + k) % 9) * 2 for k in range(30)), f"l{i % 201}") for i in range(1608)]
