@@ -11,7 +11,8 @@ Equal sets are one node of the join.  Where many similar sets meet, each is firs
 compared with a leader, the one with most copies.  Sets that are connected already
 need not be compared.  While many pairs of others are left, a few sets that are not
 connected with most become leaders in turn.  A large group of near copies therefore
-never grows into all of its pairs.
+never grows into all of its pairs.  Those that are compared in the end are paired about
+once, however many n-grams they share.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType
 
 from namehunt.llm.components import connected_components
@@ -41,6 +42,8 @@ PARTS = 64 * PARITY_WORDS
 #: In later rounds, so many sets lead wherever sets meet.  All pairs are compared once there are no
 #: more of them than this for each set, or once leaders no longer halve their number.
 LEADERS = 8
+#: Two sets that meet are not paired again where they also share one of so many n-grams just before.
+EARLIER = 16
 #: Texts are worked through in pieces of about so many bytes, because their sets take much more room.
 SLICE_BYTES = 1 << 19
 
@@ -170,11 +173,24 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
     return written(both.where(100 * shared >= like.percent * united).select("a", "b").distinct(), "similar")
 
 
+def meeting_places(shared: DataFrame) -> DataFrame:
+    """One ``gram`` for all those that the same sets share: the first of them in the order of all n-grams.
+
+    Sets with a passage in common would meet at each of its n-grams otherwise.
+    """
+    members = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "member"))
+    grams = shared.groupBy("gram").agg(F.count("*").alias("met"), members(0).alias("low"), members(1).alias("high"),
+                                       F.min("at").alias("at"))
+    return grams.groupBy("met", "low", "high").agg(F.min_by("gram", "at").alias("gram")).select("gram")
+
+
 def connect_similar(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another set, directly or over others."""
     firsts = sets.select(F.posexplode("prefix").alias("at", "gram"), F.col("row").alias("member"))
     repeated = written(firsts.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    meeting = written(firsts.join(repeated, "gram").join(
+    shared = written(firsts.join(repeated, "gram"), "shared-grams")
+    places = written(meeting_places(shared), "places")
+    meeting = written(shared.join(places, "gram").join(
         sets.select(F.col("row").alias("member"), "copies", "size", "parity"), "member"), "meeting")
     most_copies = F.struct("copies", (-F.col("member")).alias("row"))
 
@@ -217,14 +233,18 @@ def connect_similar(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataF
             "a_component != b_component"))
         nodes = connected_components(nodes.toDF("a", "b").union(links))
 
-    others = side(placed.where("component != main"), "a", "component", "at")
-    every = side(placed, "b", "component", "at", "main")
-    # Similar sets share no earlier n-gram, or they also meet there, where this bound holds.
+    just_before = Window.partitionBy("member").orderBy("at").rowsBetween(-EARLIER, -1)
+    placed = written(placed.withColumn("earlier", F.collect_list("gram").over(just_before)), "placed")
+    others = side(placed.where("component != main"), "a", "component", "at", "earlier")
+    every = side(placed, "b", "component", "at", "earlier", "main")
+    # Similar sets share no earlier n-gram, or they also meet there, where this bound holds.  Most of
+    # the later places can therefore be passed over.
     after = lambda name: F.col(f"{name}_size") - F.col(f"{name}_at")
     sizes = F.col("a_size") + F.col("b_size")
     pairs = others.join(every, "gram").where(
         (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b")))
-        & like.fits(sizes, sizes - 2 * F.least(after("a"), after("b"))))
+        & like.fits(sizes, sizes - 2 * F.least(after("a"), after("b")))
+        & ~F.arrays_overlap("a_earlier", "b_earlier"))
     return connected_components(nodes.toDF("a", "b").union(compared(pairs)))
 
 

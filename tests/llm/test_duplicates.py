@@ -84,6 +84,26 @@ def test_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
     assert compared[1] <= 6 * compared[0], compared
 
 
+def test_sets_with_much_in_common_are_paired_about_once(spark, monkeypatch):
+    """Made up: copies of a long text with so many changed words that most pairs are just below 80 %."""
+    draw, rows = random.Random(3), []
+    for number in range(60):
+        words = [f"w{i}" for i in range(600)]
+        for at in draw.sample(range(0, 600, 8), 18):
+            words[at] = f"new{draw.randint(0, 1)}"
+        rows.append((number, " ".join(words)))
+    paired, verify = [], ngram_join.verified
+
+    def counting(pairs, *rest):
+        paired.append((pairs.count(), pairs.distinct().count()))
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "verified", counting)
+    join_similar(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    every, distinct = paired[-1]
+    assert 100 < distinct and every <= 1.5 * distinct, paired
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x")],
                                  "doc_id long, text string")
