Similarity join (op2): leave out sets that cannot be similar where they meet

Symptom: the join shuffled 245 MB for 0.1 GB of documents and 1607 MB for 0.5 GB, which is more than in proportion.
Evidence: on 0.5 GB, 1.41 million meetings of a set with others at an early n-gram went through every later join, but only 0.24 million had a partner of fitting length and place.
Fix: one window over each n-gram's sets, sorted by size, keeps only sets with a fitting partner; it replaces a count of all first n-grams and a join back to them.
Effect: at 0.6 GB of input CPU 732 -> 610 s, shuffle 1.37 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 114 -> 101 MB; at 6 GB of input CPU 3545 -> 2967 s, shuffle 38.97 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 48.10 -> 39.68 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 202 MB; with hot keys, at 0.6 GB of input CPU 444 -> 489 s, shuffle 0.47 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -2,7 +2,8 @@
 
 Two sets that are similar enough must share one of their first few n-grams, if
 all sets are put in the same order.  Rare n-grams come first in that order, so
-few sets meet by chance.  Sets that meet are compared by length, by the place
+few sets meet by chance.  Where no other set has a fitting length and place, a set
+is left out before any are paired.  Sets that meet are compared by length, by the place
 where they meet, and by the least distance that the sizes of their parts allow:
 first by whether these are odd or even, then by the sizes themselves.  Only what
 passes these filters is verified, once for each pair, on the full sets.
@@ -173,6 +174,20 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarit
     return written(both.where(100 * shared >= like.percent * united).select("a", "b").distinct(), "similar")
 
 
+def shared_grams(sets: DataFrame, like: Similarity) -> DataFrame:
+    """Each ``member`` with those of its first n-grams at which it may be similar to another set.
+
+    Where two similar sets first meet, each has enough n-grams left to make up for those before.
+    How many are left limits the size that the other set can have.
+    """
+    firsts = sets.select(F.posexplode("prefix").alias("at", "gram"), F.col("row").alias("member"), "size")
+    firsts = firsts.withColumn("largest", F.expr(f"(size - at) * {100 + like.percent} div {like.percent} - size"))
+    by_size = Window.partitionBy("gram").orderBy("size")
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    met = firsts.withColumn("next", F.lead("size").over(by_size)).withColumn("reach", F.max("largest").over(smaller))
+    return met.where("next <= largest OR reach >= size").select("gram", "at", "member")
+
+
 def meeting_places(shared: DataFrame) -> DataFrame:
     """One ``gram`` for all those that the same sets share: the first of them in the order of all n-grams.
 
@@ -186,9 +201,7 @@ def meeting_places(shared: DataFrame) -> DataFrame:
 
 def connect_similar(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another set, directly or over others."""
-    firsts = sets.select(F.posexplode("prefix").alias("at", "gram"), F.col("row").alias("member"))
-    repeated = written(firsts.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    shared = written(firsts.join(repeated, "gram"), "shared-grams")
+    shared = written(shared_grams(sets, like), "shared-grams")
     places = written(meeting_places(shared), "places")
     meeting = written(shared.join(places, "gram").join(
         sets.select(F.col("row").alias("member"), "copies", "size", "parity"), "member"), "meeting")

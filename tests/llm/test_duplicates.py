@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,25 @@ def test_sets_with_much_in_common_are_paired_about_once(spark, monkeypatch):
     assert 100 < distinct and every <= 1.5 * distinct, paired
 
 
+def test_sets_meet_only_where_they_can_be_similar(spark, monkeypatch):
+    """Made up: each text continues the one before, so they share many n-grams but differ too much in length."""
+    texts = [" ".join(f"w{i}" for i in range(count)) for count in (40, 60, 90, 130)]
+    met, places = [], ngram_join.meeting_places
+
+    def counting(shared):
+        met.append({r.member for r in shared.collect()})
+        return places(shared)
+
+    monkeypatch.setattr(ngram_join, "meeting_places", counting)
+    # With equal frequencies, n-grams in common are among the first ones too.
+    monkeypatch.setattr(ngram_join, "gram_frequencies", lambda *_: np.zeros(1 << ngram_join.FREQUENCY_BITS, np.int64))
+    for more, members, linked in ([], 0, {}), ([texts[2] + " end", None, ""], 2, {4: 2}):
+        docs = spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")
+        found = {r.doc_id: r.component_id for r in join_similar(docs).collect()}
+        assert found == {i: linked.get(i, i) for i in range(len(texts + more))}
+        assert len(met[-1]) == members
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x")],
                                  "doc_id long, text string")
